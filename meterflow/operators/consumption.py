@@ -54,7 +54,7 @@ def current_docs(spark: SparkSession, root: str) -> DataFrame:
 
 def consumption_frame(docs: DataFrame) -> DataFrame:
     """Stage 1 over a raw document table: one row per installation with a key."""
-    current = current_documents(docs).select("installation_id", "doc_id", "readings")
+    current = current_documents(docs, ("doc_id", "readings")).select("installation_id", "doc_id", "readings")
     return consumption_stage(current).select(
         "installation_id", "doc_id", "status", "readings", "filled", "consumption"
     )
@@ -100,14 +100,18 @@ def filter_key_list(spark: SparkSession, root: str, ids: tuple[int, ...] = DEFAU
     return docs.where(F.col("installation_id").isin(*ids)).select("doc_id", "installation_id", "loaded_at")
 
 
+def _current_readings(spark: SparkSession, root: str) -> DataFrame:
+    return current_documents(tables.meter_docs(spark, root), ("readings",)).select("installation_id", "readings")
+
+
 def _current_with_known(spark: SparkSession, root: str) -> DataFrame:
-    current = current_docs(spark, root).select("installation_id", "readings")
+    current = _current_readings(spark, root)
     return current.select("installation_id", "readings", S.known_positions("readings").alias("known"))
 
 
 def gap_positions(spark: SparkSession, root: str) -> DataFrame:
     """One row per missed reading of each current document: position and whether it is null."""
-    current = current_docs(spark, root).select("installation_id", "readings")
+    current = _current_readings(spark, root)
     return (
         current.select("installation_id", F.posexplode("readings").alias("pos", "value"))
         .where(S.is_gap(F.col("value")))
@@ -188,8 +192,12 @@ def first_difference(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_negative_consumption(spark: SparkSession, root: str) -> DataFrame:
-    """Backwards steps of every filled stage-1 series: count, first period, flag."""
-    stage = consumption_job(spark, root).where(F.col("filled").isNotNull())
+    """Backwards steps of every filled stage-1 series: count, first period, flag.
+
+    Exactly the ok and negative rows carry a filled series; selecting them by
+    status keeps the fill out of the predicate.
+    """
+    stage = consumption_job(spark, root).where(F.col("status").isin("ok", "negative"))
     diffs = stage.select("installation_id", S.first_difference("filled").alias("d"))
     drops = F.size(F.filter("d", lambda x: x < 0))
     first = F.array_position(F.transform("d", lambda x: x < 0), True)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.config import CORRELATION_WINDOW, INDICATOR_PREFIX, INDICATORS
+from meterflow.functions.frames import keep_rows
 from meterflow.functions.stats import CenteredSeries, pearson_p_value, pearson_r, window_summary
 from meterflow.functions.text import format_pair
 from meterflow.operators.consumption import consumption_job, long_consumption
@@ -86,7 +87,7 @@ def indicator_correlations_long(spark: SparkSession, root: str) -> DataFrame:
 
 def correlation_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Histogram of r per indicator in bins of 0.1 (r = 1 falls in the top bin)."""
-    long = long_correlations(correlation_frame(spark, root)).where(F.col("r").isNotNull())
+    long = keep_rows(long_correlations(correlation_frame(spark, root)), F.col("r").isNotNull())
     binned = long.select("indicator", F.least(F.floor(F.col("r") * 10), F.lit(9)).cast("int").alias("bin"), "r")
     return binned.groupBy("indicator", "bin").agg(
         F.count(F.lit(1)).alias("installations"), F.avg("r").alias("mean_r"),

@@ -152,7 +152,7 @@ def docs_vs_reads_check(spark: SparkSession, root: str) -> DataFrame:
     assembled element p - 1; gaps on either side are not compared. Both
     sides are keyed by installation, so the join is a plain equi-join.
     """
-    docs = current_documents(tables.meter_docs(spark, root)).select("installation_id", "readings")
+    docs = current_documents(tables.meter_docs(spark, root), ("readings",)).select("installation_id", "readings")
     series = assemble_series_from_reads(spark, root).select("installation_id", F.col("readings").alias("assembled"))
     joined = docs.join(series, "installation_id")
     diffs = F.filter(

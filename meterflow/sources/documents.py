@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from meterflow.sources import tables
 
 
-def current_documents(docs: DataFrame) -> DataFrame:
+DOC_COLUMNS = ("doc_id", "readings", "loaded_at", "source")
+
+
+def current_documents(docs: DataFrame, columns: tuple[str, ...] = DOC_COLUMNS) -> DataFrame:
     """Latest document per installation: greatest loaded_at, ties to greatest doc_id.
 
     Expressed as an aggregate (`max_by` over a unique ordering key), so each
@@ -18,15 +21,16 @@ def current_documents(docs: DataFrame) -> DataFrame:
     shuffle: an installation with a very large number of versions is reduced
     map-side instead of landing whole in one task, as a window would.
     Documents without installation_id are dropped. `versions` counts the
-    installation's documents.
+    installation's documents. Only `columns` of the winning document travel
+    through the shuffle.
     """
-    doc = F.struct("doc_id", "readings", "loaded_at", "source")
+    doc = F.struct(*columns)
     order = F.struct("loaded_at", "doc_id")
     return (
         docs.where(F.col("installation_id").isNotNull())
         .groupBy("installation_id")
         .agg(F.max_by(doc, order).alias("d"), F.count(F.lit(1)).alias("versions"))
-        .select("installation_id", "d.doc_id", "d.readings", "d.loaded_at", "d.source", "versions")
+        .select("installation_id", *[F.col(f"d.{c}").alias(c) for c in columns], "versions")
     )
 
 
