@@ -19,13 +19,18 @@ def is_finite(x: Column) -> Column:
     return F.coalesce(~F.isnan(x) & (F.abs(x) < F.lit(_INF)), F.lit(False))
 
 
+def strip_space(text: Column) -> Column:
+    """Text without surrounding white space of any kind (tabs and line breaks too)."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def parse_decimal_point(text: Column) -> Column:
     """Text trimmed of surrounding white space and read as a finite decimal with a point.
 
     Null for null or empty text, NaN, infinities, decimal commas and anything
     else that is not a plain number.
     """
-    t = F.trim(text)
+    t = strip_space(text)
     value = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
     return F.when(is_finite(value), value)
 

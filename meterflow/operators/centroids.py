@@ -117,23 +117,45 @@ def _assign(points: DataFrame, medoids: list[tuple[int, tuple[float, ...]]], dim
                         F.col("_b.distance").alias("distance"))
 
 
-def member_costs(assigned: DataFrame) -> DataFrame:
+def member_costs(assigned: DataFrame, buckets: int = 64) -> DataFrame:
     """(medoid_id, id, cost): each member's sum of Manhattan distances to its cluster's members.
 
     Manhattan distance separates by feature, and for one feature the sum of
-    |v - x_j| over a cluster follows from the count and sum of values at or
-    below v (a running window over the sorted values), so the cost of every
-    member is exact without forming any pair of points.
+    |v - x_j| over a cluster is v * c - s + (S - s) - v * (N - c), where c
+    and s are the count and sum of the cluster's values at or below v and N
+    and S their totals. So every member's cost is exact without forming any
+    pair of points. The running count and sum are split so that no cluster
+    lands in one task: each (cluster, feature) group is cut into value
+    ranges at approximate quantiles, running sums are taken within each
+    range, and the totals of the lower ranges (a table of at most `buckets`
+    rows per group) are added back. Equal values always share a range, so
+    ties are counted exactly.
     """
     values = long_values(assigned, ["medoid_id", "id"], "vector")
     group = ["medoid_id", "feature"]
-    running = Window.partitionBy(*group).orderBy("v").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group)
+    fractions = [i / buckets for i in range(1, buckets)]
+    cuts = values.groupBy(*group).agg(F.percentile_approx("v", fractions, 1000).alias("cuts"))
     v = F.col("v")
-    cnt_le, sum_le = F.count(v).over(running), F.sum(v).over(running)
-    n, total = F.count(v).over(whole), F.sum(v).over(whole)
-    cost = v * cnt_le - sum_le + (total - sum_le) - v * (n - cnt_le)
-    per_feature = values.select("medoid_id", "id", cost.alias("c"))
+    bucketed = values.join(cuts, group).select(
+        *group, "id", "v", F.size(F.filter("cuts", lambda c: c < v)).alias("bucket"))
+    totals = bucketed.groupBy(*group, "bucket").agg(F.count(v).alias("bn"), F.sum(v).alias("bs"))
+    lower = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group)
+    offsets = totals.select(
+        *group, "bucket",
+        F.coalesce(F.sum("bn").over(lower), F.lit(0)).alias("n_below"),
+        F.coalesce(F.sum("bs").over(lower), F.lit(0.0)).alias("s_below"),
+        F.sum("bn").over(whole).alias("n"), F.sum("bs").over(whole).alias("total"),
+    )
+    running = (Window.partitionBy(*group, "bucket").orderBy("v")
+               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    local = bucketed.select(*group, "id", "v", "bucket",
+                            F.count(v).over(running).alias("c_local"), F.sum(v).over(running).alias("s_local"))
+    joined = local.join(offsets, [*group, "bucket"])
+    cnt_le = F.col("c_local") + F.col("n_below")
+    sum_le = F.col("s_local") + F.col("s_below")
+    cost = v * cnt_le - sum_le + (F.col("total") - sum_le) - v * (F.col("n") - cnt_le)
+    per_feature = joined.select("medoid_id", "id", cost.alias("c"))
     return per_feature.groupBy("medoid_id", "id").agg(F.sum("c").alias("cost"))
 
 

@@ -78,10 +78,11 @@ def test_group_medians_exact(spark):
 def test_member_costs_brute_force(spark):
     pts = [(i, [float(i % 5), float(i * 3 % 7)]) for i in range(20)]
     df = spark.createDataFrame([(i, v, i % 2) for i, v in pts], "id long, vector array<double>, medoid_id long")
-    got = {r["id"]: r["cost"] for r in member_costs(df).collect()}
-    for i, v in pts:
-        members = [w for j, w in pts if j % 2 == i % 2]
-        assert got[i] == pytest.approx(sum(abs(a - b) for w in members for a, b in zip(v, w)))
+    for buckets in (64, 3):
+        got = {r["id"]: r["cost"] for r in member_costs(df, buckets).collect()}
+        for i, v in pts:
+            members = [w for j, w in pts if j % 2 == i % 2]
+            assert got[i] == pytest.approx(sum(abs(a - b) for w in members for a, b in zip(v, w)))
 
 
 def test_kmedoids_fixed_point(spark):

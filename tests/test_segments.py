@@ -68,7 +68,7 @@ def test_tie_goes_to_lowest_label(spark):
 def test_census_parsing(spark):
     # Made-up census records for the test: a clean one and one per kind of bad field.
     good = {f: "0.5" for f in CENSUS_FEATURES}
-    records = [good, dict(good, men=" 0.5 "), dict(good, men="0,5"), dict(good, men="nan"), dict(good, men=None),
+    records = [good, dict(good, men=" 0.5\t"), dict(good, men="0,5"), dict(good, men="nan"), dict(good, men=None),
                dict(good, men=""), dict(good, men="inf"), dict(good, men="1e-3"), None]
     df = spark.createDataFrame([(i, r) for i, r in enumerate(records)],
                                f"installation_id long, census {CENSUS_TYPE.simpleString()}")
