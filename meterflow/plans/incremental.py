@@ -230,9 +230,9 @@ def rerun_after_interrupt(spark: SparkSession, root: str) -> DataFrame:
     Also checks that running a finished run again commits nothing. Returns
     the final segments table of the uninterrupted run.
     """
-    reference = IncrementalRun(spark, root, new_run_dir(spark, "rerun-reference"))
-    done = reference.run()
-    expected = final_tables(reference)
+    uninterrupted = IncrementalRun(spark, root, new_run_dir(spark, "rerun-uninterrupted"))
+    done = uninterrupted.run()
+    expected = final_tables(uninterrupted)
     for stop in (1, 2, 3):
         state = new_run_dir(spark, f"rerun-stop{stop}")
         IncrementalRun(spark, root, state).run(stop_after=stop)
@@ -240,7 +240,7 @@ def rerun_after_interrupt(spark: SparkSession, root: str) -> DataFrame:
         resumed.run()
         if final_tables(resumed) != expected:
             raise AssertionError(f"a run resumed after stage {stop} ended with different tables")
-    again = reference.run()
+    again = uninterrupted.run()
     if again.version != done.version:
         raise AssertionError("running a finished run again committed a new version")
-    return reference.segments().select("installation_id", "consumption_cluster", "census_cluster")
+    return uninterrupted.segments().select("installation_id", "consumption_cluster", "census_cluster")
