@@ -84,7 +84,8 @@ def fill_gaps(readings: Column | str, known: Column | str, marker: int = GAP_MAR
     Leading gaps take the first known reading, trailing gaps repeat the last
     filled value (which is the last known reading), and interior gaps follow
     the stepwise rule of `stepwise_fill_value`. Needs at least one known
-    reading; callers give other rows a null series.
+    reading; callers give other rows a null series. `with_filled` computes
+    the same series faster on a DataFrame.
     """
     a, k = _col(readings), _col(known)
 
@@ -101,6 +102,53 @@ def fill_gaps(readings: Column | str, known: Column | str, marker: int = GAP_MAR
     return F.transform(a, one)
 
 
+def with_filled(df, readings: str, out: str, when=None, marker: int = GAP_MARKER, keep=None):
+    """Add column `out`: `readings` with every gap filled (see `fill_gaps`), where `when` holds.
+
+    The neighbours of each gap are found with native array searches on a
+    bound array of known-flags (`array_position` over a slice, reversed for
+    the previous one) and stored in two bound arrays, so the fill pass reads
+    them instead of searching again; only interior gaps run a fold, over
+    their own run. Rows where `when` is false, or with no known reading, get
+    null.
+    """
+    keep = list(df.columns) if keep is None else list(keep)
+    a = F.col(readings)
+    cond = F.lit(True) if when is None else when
+    flags = df.select(*keep, F.when(cond, F.transform(a, lambda x: is_known(x, marker))).alias("_kf"))
+    kf = F.col("_kf")
+    n = F.size(kf)
+    reversed_flags = flags.select(*keep, "_kf", F.reverse(kf).alias("_rkf"))
+    rkf = F.col("_rkf")
+
+    def next_of(x, i):
+        j = F.array_position(F.slice(kf, i + 2, n), True)
+        return F.when(~x & (j > 0), (i + j).cast("int"))
+
+    def prev_of(x, i):
+        j = F.array_position(F.slice(rkf, n - i + 1, i), True)
+        return F.when(~x & (j > 0), (i - j).cast("int"))
+
+    anchors = reversed_flags.select(
+        *keep, "_kf",
+        F.transform(kf, prev_of).alias("_prev"), F.transform(kf, next_of).alias("_next"),
+        (F.array_position(kf, True) - 1).cast("int").alias("_first"),
+    )
+    src, prev, nxt, first = F.col(readings), F.col("_prev"), F.col("_next"), F.col("_first")
+
+    def one(x, i):
+        p, q = F.get(prev, i), F.get(nxt, i)
+        gap_value = (
+            F.when(p.isNull(), F.get(src, first))
+            .when(q.isNull(), F.get(src, p))
+            .otherwise(stepwise_fill_value(src, p, q, i))
+        )
+        return F.when(is_known(x, marker), x).otherwise(gap_value)
+
+    filled = F.when(kf.isNotNull() & (first >= 0), F.transform(src, one))
+    return anchors.select(*keep, filled.alias(out))
+
+
 def first_difference(series: Column | str) -> Column:
     """n values give n - 1 differences `s[k+1] - s[k]` as doubles; empty for n <= 1."""
     s = _col(series)

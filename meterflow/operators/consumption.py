@@ -29,18 +29,10 @@ def consumption_stage(current: DataFrame, min_readings: int = MIN_READINGS, mark
     arrays are used whole. Other columns pass through.
     """
     keep = [c for c in current.columns if c not in ("status", "filled", "consumption")]
-    bound = current.select(
-        *keep,
-        S.known_positions("readings", marker).alias("_known"),
-        S.known_values("readings", marker).alias("_known_values"),
-    )
-    with_status = bound.select(
-        *keep, "_known", S.series_status("readings", "_known_values", min_readings).alias("status"),
-    )
+    bound = current.select(*keep, S.known_values("readings", marker).alias("_known_values"))
+    with_status = bound.select(*keep, S.series_status("readings", "_known_values", min_readings).alias("status"))
     fillable = F.col("status").isin("ok", "negative")
-    filled = with_status.select(
-        *keep, "status", F.when(fillable, S.fill_gaps("readings", "_known", marker)).alias("filled"),
-    )
+    filled = S.with_filled(with_status, "readings", "filled", when=fillable, marker=marker)
     return filled.select(
         *keep, "status", "filled",
         F.when(F.col("status") == "ok", S.first_difference("filled")).alias("consumption"),
@@ -172,11 +164,9 @@ def interpolate_point(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _filled_series(spark: SparkSession, root: str) -> DataFrame:
-    bound = _current_with_known(spark, root).where(F.size("known") > 0)
-    return bound.select(
-        "installation_id", "readings",
-        S.fill_gaps("readings", "known").alias("filled"),
-    )
+    """Current series with at least one known reading, filled (selected before filling)."""
+    current = _current_readings(spark, root).where(F.exists("readings", lambda x: S.is_known(x)))
+    return S.with_filled(current, "readings", "filled")
 
 
 def fill_gaps(spark: SparkSession, root: str) -> DataFrame:

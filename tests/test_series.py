@@ -68,8 +68,13 @@ def test_fill_laws(spark):
         base = sorted(rng.randint(0, 10_000) for _ in range(n))
         arrays.append([x if rng.random() > 0.3 else -1 for x in base])
     df = spark.createDataFrame([(i, a) for i, a in enumerate(arrays)], "id long, a array<long>")
-    once = df.select("id", "a", S.fill_gaps("a", S.known_positions("a")).alias("f"))
-    twice = once.select("id", "a", "f", S.fill_gaps("f", S.known_positions("f")).alias("g"))
+    once = S.with_filled(df, "a", "f")
+    twice = S.with_filled(once, "f", "g")
+    slow = df.select("id", S.fill_gaps("a", S.known_positions("a")).alias("s"))
+    has_known = {r["id"] for r in df.collect() if not all(brute.is_gap(x) for x in r["a"])}
+    fast = {r["id"]: r["f"] for r in once.collect()}
+    assert all(fast[r["id"]] == r["s"] for r in slow.collect() if r["id"] in has_known)
+    assert all(fast[i] is None for i in fast if i not in has_known)
     for r in twice.collect():
         if r["f"] is None or all(brute.is_gap(x) for x in r["a"]):
             continue
