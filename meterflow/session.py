@@ -13,8 +13,10 @@ def build_session(master: str | None = None, app_name: str = "meterflow") -> Spa
     """Session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
-    time and splits skewed join partitions; the session time zone is UTC
-    because every timestamp in the tables is UTC.
+    time and splits skewed join partitions. The stages after the document
+    shuffle spend much CPU per byte (array folds per installation), so
+    coalesced partitions may stay small and keep every core busy. The
+    session time zone is UTC because every timestamp in the tables is UTC.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +26,7 @@ def build_session(master: str | None = None, app_name: str = "meterflow") -> Spa
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
