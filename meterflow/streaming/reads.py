@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.operators.reads import READ_COLUMNS, assemble_series, normalise_channel, quarantine_reason
+from meterflow.operators.reads import READ_COLUMNS, normalise_channel, quarantine_reason, series_from_winners
 from meterflow.session import new_run_dir
 from meterflow.sources.tables import SCHEMAS
-from meterflow.streaming.common import AppendedTable, VersionedTable, read_stream, run_available
+from meterflow.streaming.common import VersionedTable, read_stream, run_available
 
 FIRST_PERIOD_END = "2015-02-01"
 LATENESS_DAYS = 30
@@ -26,7 +26,6 @@ TELEMETRY_LATENESS_DAYS = 2
 
 SERIES_SCHEMA = "installation_id bigint, readings array<bigint>, reads bigint"
 CONSUMPTION_SCHEMA = "installation_id bigint, period int, consumption bigint"
-CLEAN_SCHEMA = SCHEMAS["meter_reads"]
 
 
 def period_limit(period: Column, days: int = LATENESS_DAYS) -> Column:
@@ -39,15 +38,6 @@ def is_late(days: int = LATENESS_DAYS) -> Column:
     return F.coalesce(F.col("ingested_at") > period_limit(F.col("period"), days), F.lit(False))
 
 
-def new_rows(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Rows of `batch` that no earlier batch delivered (null-safe comparison of all columns)."""
-    cond = None
-    for c in READ_COLUMNS:
-        term = batch[c].eqNullSafe(earlier[c])
-        cond = term if cond is None else cond & term
-    return batch.join(earlier, cond, "left_anti")
-
-
 def consumption_pairs(series: DataFrame) -> DataFrame:
     """(installation_id, period, consumption) for periods p >= 2 where p and p - 1 both have a read."""
     r = F.col("readings")
@@ -59,30 +49,53 @@ def consumption_pairs(series: DataFrame) -> DataFrame:
         "installation_id", (F.col("pos") + 2).cast("int").alias("period"), "consumption")
 
 
+WINNERS_SCHEMA = ("installation_id bigint, period int, w struct<read_at: timestamp, reading: bigint>, "
+                  "reads bigint")
+
+# How long a delivered read is remembered to recognise a re-sent copy. Copies
+# are identical rows, so they share ingested_at, and the stream arrives in
+# ingestion order: a copy comes within this delay of the first delivery.
+REPEAT_DELAY = "1 day"
+
+
 class ReadSeriesStream:
-    """Maintains the per-installation reading series (and per-period consumption) from a read stream."""
+    """Maintains the per-installation reading series (and per-period consumption) from a read stream.
+
+    Re-sent copies are dropped by the stream's own deduplication state,
+    bounded by a watermark on ingested_at. Each micro-batch then merges its
+    per-(installation, period) winners into a winners table of at most one
+    row per period, and rebuilds the series of the installations it touched
+    from that table alone, never from the read history.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark, self.state_dir = spark, state_dir
-        self.clean = AppendedTable(spark, os.path.join(state_dir, "clean"), CLEAN_SCHEMA)
+        self.winners = VersionedTable(spark, os.path.join(state_dir, "winners"), WINNERS_SCHEMA)
         self.series = VersionedTable(spark, os.path.join(state_dir, "series"), SERIES_SCHEMA)
         self.consumption = VersionedTable(spark, os.path.join(state_dir, "consumption"), CONSUMPTION_SCHEMA)
 
     @staticmethod
     def on_time_clean(stream: DataFrame) -> DataFrame:
-        """Usable, on-time reads, as delivered (repeats are removed per batch against earlier ones)."""
-        return stream.where(~is_late() & quarantine_reason().isNull()).select(*READ_COLUMNS)
+        """Usable, on-time reads, each distinct row once."""
+        kept = stream.where(~is_late() & quarantine_reason().isNull()).select(*READ_COLUMNS)
+        return kept.withWatermark("ingested_at", REPEAT_DELAY).dropDuplicatesWithinWatermark(list(READ_COLUMNS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the batch's new distinct reads, then rebuild the series of the installations they touch."""
-        fresh = new_rows(batch.distinct(), self.clean.before(batch_id))
-        self.clean.write(fresh, batch_id)
-        touched = (self.spark.read.schema(CLEAN_SCHEMA).parquet(self.clean.part_path(batch_id))
-                   .select("installation_id").distinct())
-        added = self.clean.before(batch_id + 1)
-        updated = assemble_series(added.join(touched, "installation_id", "left_semi"))
-        prev = self.series.latest(before=batch_id)
-        self.series.write(prev.join(touched, "installation_id", "left_anti").unionByName(updated), batch_id)
+        """Merge the batch's winners per (installation, period), then rebuild the touched series."""
+        keys = ["installation_id", "period"]
+        fresh = batch.groupBy(*keys).agg(F.max(F.struct("read_at", "reading")).alias("w"),
+                                         F.count(F.lit(1)).alias("reads"))
+        prev = self.winners.latest(before=batch_id)
+        merged = (prev.join(fresh.select(*keys), keys, "left_semi").unionByName(fresh)
+                  .groupBy(*keys).agg(F.max("w").alias("w"), F.sum("reads").cast("long").alias("reads")))
+        self.winners.write(prev.join(fresh.select(*keys), keys, "left_anti").unionByName(merged), batch_id)
+        winners = self.winners.latest(before=batch_id + 1)
+        touched = fresh.select("installation_id").distinct()
+        per_period = winners.join(touched, "installation_id", "left_semi").select(
+            *keys, F.col("w.reading").alias("reading"), "reads")
+        updated = series_from_winners(per_period)
+        prev_s = self.series.latest(before=batch_id)
+        self.series.write(prev_s.join(touched, "installation_id", "left_anti").unionByName(updated), batch_id)
         prev_c = self.consumption.latest(before=batch_id)
         self.consumption.write(prev_c.join(touched, "installation_id", "left_anti")
                                .unionByName(consumption_pairs(updated)), batch_id)
@@ -108,7 +121,8 @@ def stream_period_consumption(spark: SparkSession, root: str) -> DataFrame:
 
 def late_reads(stream: DataFrame) -> DataFrame:
     """Distinct late reads with the whole days by which they missed their period's limit."""
-    late = stream.where(is_late()).dropDuplicates(list(READ_COLUMNS))
+    late = (stream.where(is_late()).withWatermark("ingested_at", REPEAT_DELAY)
+            .dropDuplicatesWithinWatermark(list(READ_COLUMNS)))
     over = F.unix_micros(F.col("ingested_at")) - F.unix_micros(period_limit(F.col("period")))
     return late.select("installation_id", "period", "read_at", "reading", "ingested_at",
                        F.floor(over / F.lit(86_400_000_000)).cast("int").alias("days_late"))
@@ -117,8 +131,8 @@ def late_reads(stream: DataFrame) -> DataFrame:
 def stream_late_reads_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Late field reads diverted to a quarantine table as they arrive, each distinct row once.
 
-    The deduplication is Structured Streaming's own state (late reads are a
-    small share of the stream); the Parquet sink's log makes the appends
+    Re-sent copies are dropped by the stream's deduplication state, bounded
+    by the watermark on ingested_at; the Parquet sink's log makes the appends
     exactly-once across restarts.
     """
     state = new_run_dir(spark, "stream-late")

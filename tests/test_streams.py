@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterflow.operators.queues import queue_from_control
@@ -13,10 +14,19 @@ from meterflow.streaming import documents as D
 from meterflow.streaming import reads as R
 
 
-def split_table(spark, root, name, parts, order):
-    """Copy one table into `parts` files in a shuffled order, so a stream sees several batches."""
+def split_table(spark, root, name, parts, order, by_time=None):
+    """Copy one table into `parts` files, so a stream sees several batches.
+
+    Files are cut by hash of `order` (any arrival order) or, with `by_time`,
+    into consecutive ranges of that timestamp (arrival in that order).
+    """
     out = tempfile.mkdtemp(prefix="stream-src-")
-    df = tables.read_table(spark, root, name).withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))
+    df = tables.read_table(spark, root, name)
+    if by_time:
+        rank = F.percent_rank().over(Window.orderBy(by_time))
+        df = df.withColumn("_part", F.least(F.floor(rank * parts), F.lit(parts - 1)).cast("long"))
+    else:
+        df = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))
     for p in range(parts):
         df.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(os.path.join(out, f"part{p}"))
         src = [f for f in os.listdir(os.path.join(out, f"part{p}")) if f.endswith(".parquet")][0]
@@ -29,7 +39,7 @@ def rows(df, cols):
 
 
 def test_read_series_stream_equals_batch(spark, sf001):
-    src = split_table(spark, sf001, "meter_reads", 3, ["installation_id", "read_at", "ingested_at"])
+    src = split_table(spark, sf001, "meter_reads", 3, [], by_time="ingested_at")
     job = R.ReadSeriesStream(spark, tempfile.mkdtemp(prefix="state-"))
     job.run(src, files_per_trigger=1)
     on_time = tables.meter_reads(spark, sf001).where(~R.is_late())
