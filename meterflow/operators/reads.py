@@ -9,11 +9,14 @@ before anything is shuffled by installation alone.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.config import GAP_MARKER, PERIODS
 from meterflow.operators.consumption import consumption_stage
+from meterflow.session import new_run_dir
 from meterflow.sources import tables
 from meterflow.sources.documents import current_documents
 
@@ -59,20 +62,31 @@ def clean_reads(reads: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).drop("reason")
 
 
-def ingest_meter_reads(spark: SparkSession, root: str) -> DataFrame:
-    """Clean field reads: repeats dropped, channel normalised, unusable reads left out."""
+def clean_meter_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Clean field reads of `root` (lazy): repeats dropped, channel normalised, unusable reads left out."""
     return clean_reads(tables.meter_reads(spark, root))
 
 
 def write_ingested_reads(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Write the clean reads and the quarantined reads (with reason) under `out_dir`."""
-    classified = classified_reads(tables.meter_reads(spark, root))
-    paths = {"clean": f"{out_dir}/clean", "quarantine": f"{out_dir}/quarantine"}
+    """Write the clean reads and the quarantined reads (with reason) under `out_dir`.
+
+    The classified distinct rows are written once and both tables are split
+    from that copy, so the distinct runs a single time.
+    """
+    paths = {n: os.path.join(out_dir, n) for n in ("classified", "clean", "quarantine")}
+    classified_reads(tables.meter_reads(spark, root)).write.mode("overwrite").parquet(paths["classified"])
+    classified = spark.read.parquet(paths["classified"])
     classified.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(paths["clean"])
     classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(paths["quarantine"])
     return paths
 
 
+def ingest_meter_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the field reads and return the clean reads table as written."""
+    paths = write_ingested_reads(spark, root, new_run_dir(spark, "ingest-reads"))
+    return spark.read.parquet(paths["clean"])
+
+
 def winning_reads(clean: DataFrame) -> DataFrame:
     """One row per installation and period: the read with the greatest read_at (ties: greatest reading).
 
@@ -104,12 +118,12 @@ def assemble_series(clean: DataFrame) -> DataFrame:
 
 def assemble_series_from_reads(spark: SparkSession, root: str) -> DataFrame:
     """One cumulative reading array per installation from its field reads, -1 for periods without a read."""
-    return assemble_series(ingest_meter_reads(spark, root))
+    return assemble_series(clean_meter_reads(spark, root))
 
 
 def read_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per installation: periods with a usable read, periods missing, reads, and corrected periods."""
-    clean = ingest_meter_reads(spark, root)
+    clean = clean_meter_reads(spark, root)
     per_period = clean.groupBy("installation_id", "period").agg(
         F.count(F.lit(1)).alias("n"), F.min("read_at").alias("first"), F.max("read_at").alias("last"),
     )

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.session import new_run_dir
 from meterflow.sources import tables
 
 
@@ -38,9 +39,9 @@ def normalise_source(source):
     return F.lower(F.trim(source))
 
 
-def ingest_meter_docs(spark: SparkSession, root: str) -> DataFrame:
+def current_table(docs: DataFrame) -> DataFrame:
     """Current reading document per installation, source normalised, with its version count."""
-    current = current_documents(tables.meter_docs(spark, root))
+    current = current_documents(docs)
     return current.select(
         "installation_id", "doc_id", "readings", "loaded_at",
         normalise_source(F.col("source")).alias("source"), "versions",
@@ -50,18 +51,22 @@ def ingest_meter_docs(spark: SparkSession, root: str) -> DataFrame:
 def write_ingested_docs(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
     """Ingest documents into three tables under `out_dir`.
 
-    current: one document per installation (`ingest_meter_docs`);
-    history: superseded documents, unchanged;
-    quarantine: documents without installation_id, with reason no_key.
-    Returns the table paths.
+    current: one document per installation; history: superseded documents,
+    unchanged; quarantine: documents without installation_id, with reason
+    no_key. Returns the table paths.
     """
     docs = tables.meter_docs(spark, root)
-    keyed = docs.where(F.col("installation_id").isNotNull())
-    current = ingest_meter_docs(spark, root)
     paths = {name: os.path.join(out_dir, name) for name in ("current", "history", "quarantine")}
-    current.write.mode("overwrite").parquet(paths["current"])
-    (keyed.join(current.select("doc_id"), "doc_id", "left_anti")
-     .write.mode("overwrite").parquet(paths["history"]))
+    current_table(docs).write.mode("overwrite").parquet(paths["current"])
+    current = spark.read.parquet(paths["current"])
+    keyed = docs.where(F.col("installation_id").isNotNull())
+    keyed.join(current.select("doc_id"), "doc_id", "left_anti").write.mode("overwrite").parquet(paths["history"])
     (docs.where(F.col("installation_id").isNull()).withColumn("reason", F.lit("no_key"))
      .write.mode("overwrite").parquet(paths["quarantine"]))
     return paths
+
+
+def ingest_meter_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the reading documents and return the current-readings table as written."""
+    paths = write_ingested_docs(spark, root, new_run_dir(spark, "ingest-docs"))
+    return spark.read.parquet(paths["current"])
