@@ -39,11 +39,6 @@ def consumption_stage(current: DataFrame, min_readings: int = MIN_READINGS, mark
     )
 
 
-def current_docs(spark: SparkSession, root: str) -> DataFrame:
-    """Latest document of every installation (see `current_documents`)."""
-    return current_documents(tables.meter_docs(spark, root))
-
-
 def consumption_frame(docs: DataFrame) -> DataFrame:
     """Stage 1 over a raw document table: one row per installation with a key."""
     current = current_documents(docs, ("doc_id", "readings")).select("installation_id", "doc_id", "readings")

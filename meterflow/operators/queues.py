@@ -15,9 +15,6 @@ from meterflow.config import STAGE_QUEUES
 from meterflow.sources import tables
 from meterflow.sources.documents import current_documents
 
-QUEUE_SCHEMA = "stage int, installation_id bigint"
-
-
 def _stage_entries() -> F.Column:
     return F.array(*[F.struct(F.lit(stage).alias("stage"), F.col(col).alias("ids"))
                      for stage, col in STAGE_QUEUES.items()])

@@ -210,20 +210,25 @@ def incremental_segmentation_run(spark: SparkSession, root: str) -> DataFrame:
     return run.processed()
 
 
-def _row_key(row) -> tuple:
-    return tuple((v is None, v if v is not None else 0) for v in row)
-
-
-def final_tables(run: IncrementalRun) -> dict[str, list]:
-    """Sorted rows of the final segments, meters and queue tables of a run."""
-    meters = run.meters().select("installation_id", "doc_id", "status", "filled", *CORRELATION_COLUMNS)
+def final_tables(run: IncrementalRun) -> dict[str, DataFrame]:
+    """The final segments, meters (results without the arrays) and queue tables of a run."""
     return {
-        "segments": sorted(run.segments().collect(), key=_row_key),
-        "meters": sorted(meters.drop("filled").collect(), key=_row_key),
-        "queue": sorted(run.queue().collect(), key=_row_key),
+        "segments": run.segments(),
+        "meters": run.meters().select("installation_id", "doc_id", "status", *CORRELATION_COLUMNS),
+        "queue": run.queue(),
     }
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same multiset of rows, compared on the cluster."""
+    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+
+
+def same_tables(a: IncrementalRun, b: IncrementalRun) -> bool:
+    left, right = final_tables(a), final_tables(b)
+    return all(same_rows(left[name], right[name]) for name in left)
+
+
 def rerun_after_interrupt(spark: SparkSession, root: str) -> DataFrame:
     """Resume runs stopped after stages 1, 2 and 3 and check they end like one uninterrupted run.
 
@@ -232,13 +237,12 @@ def rerun_after_interrupt(spark: SparkSession, root: str) -> DataFrame:
     """
     uninterrupted = IncrementalRun(spark, root, new_run_dir(spark, "rerun-uninterrupted"))
     done = uninterrupted.run()
-    expected = final_tables(uninterrupted)
     for stop in (1, 2, 3):
         state = new_run_dir(spark, f"rerun-stop{stop}")
         IncrementalRun(spark, root, state).run(stop_after=stop)
         resumed = IncrementalRun(spark, root, state)
         resumed.run()
-        if final_tables(resumed) != expected:
+        if not same_tables(resumed, uninterrupted):
             raise AssertionError(f"a run resumed after stage {stop} ended with different tables")
     again = uninterrupted.run()
     if again.version != done.version:

@@ -34,9 +34,6 @@ class MedoidModel:
     labels: tuple[int, ...]
     vectors: tuple[tuple[float, ...], ...]
 
-    def rows(self) -> list[tuple[str, int, list[float]]]:
-        return [(self.name, label, list(vec)) for label, vec in zip(self.labels, self.vectors)]
-
 
 def medoid_vectors(raw: DataFrame) -> DataFrame:
     """(model, cluster, vector, bad) with the vector in each model's feature order.

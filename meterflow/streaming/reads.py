@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from meterflow.operators.reads import READ_COLUMNS, normalise_channel, quarantine_reason, series_from_winners
 from meterflow.session import new_run_dir
-from meterflow.sources.tables import SCHEMAS
 from meterflow.streaming.common import VersionedTable, read_stream, run_available
 
 FIRST_PERIOD_END = "2015-02-01"

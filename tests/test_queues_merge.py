@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import merge, queues
 from meterflow.operators.centroids import group_medians, kmedoids, member_costs
-from meterflow.plans.incremental import IncrementalRun, final_tables
+from meterflow.plans.incremental import IncrementalRun, final_tables, same_rows
 from meterflow.plans.full_run import full_segmentation
 from meterflow.sources.medoids import MedoidModel
 
@@ -121,6 +121,11 @@ def test_incremental_run_resumes_and_matches_full_jobs(spark, sf001):
     for r in resumed.segments().collect():
         if r["installation_id"] in processed3:
             assert r["consumption_cluster"] == full[r["installation_id"]]["consumption_cluster"]
-    before = final_tables(resumed)
+    before = {name: sorted(map(tuple, df.collect()), key=repr) for name, df in final_tables(resumed).items()}
     assert resumed.run().version == done.version
-    assert final_tables(resumed) == before
+    after = {name: sorted(map(tuple, df.collect()), key=repr) for name, df in final_tables(resumed).items()}
+    assert after == before
+    uninterrupted = IncrementalRun(spark, sf001, tempfile.mkdtemp(prefix="inc-"))
+    uninterrupted.run()
+    for name, df in final_tables(resumed).items():
+        assert same_rows(df, final_tables(uninterrupted)[name])
