@@ -30,11 +30,20 @@ def merge_by_key(target: DataFrame, update: DataFrame, key: str, check: bool = T
     columns (even null ones) and keep the target's other columns; keys only
     in the update get nulls in the columns the update lacks. Applying the
     same update twice gives the same table.
+
+    Target rows whose key the update does not touch pass through an
+    anti-join on the update's keys; only the touched rows meet the update in
+    the full outer join. When the update is small (an incremental stage)
+    both joins against its keys are broadcast by adaptive execution, so the
+    bulk of the target is scanned once and never shuffled.
     """
     if check:
         check_unique(update, key)
+    keys = update.select(key)
+    untouched = target.join(keys, key, "left_anti")
+    touched = target.join(keys, key, "left_semi")
     updated = [c for c in update.columns if c != key]
-    t = target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns], F.lit(True).alias("_in_t"))
+    t = touched.select(*[F.col(c).alias(f"t_{c}") for c in target.columns], F.lit(True).alias("_in_t"))
     u = update.select(*[F.col(c).alias(f"u_{c}") for c in update.columns], F.lit(True).alias("_in_u"))
     joined = t.join(u, F.col(f"t_{key}") == F.col(f"u_{key}"), "full")
     in_u = F.coalesce(F.col("_in_u"), F.lit(False))
@@ -47,7 +56,10 @@ def merge_by_key(target: DataFrame, update: DataFrame, key: str, check: bool = T
         else:
             columns.append(F.col(f"t_{c}").alias(c))
     extra = [F.col(f"u_{c}").alias(c) for c in updated if c not in target.columns]
-    return joined.select(*columns, *extra)
+    merged = joined.select(*columns, *extra)
+    passed = untouched.select(*target.columns, *[F.lit(None).cast(update.schema[c].dataType).alias(c)
+                                                 for c in updated if c not in target.columns])
+    return passed.unionByName(merged)
 
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
