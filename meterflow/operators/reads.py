@@ -68,23 +68,30 @@ def clean_meter_reads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_ingested_reads(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Write the clean reads and the quarantined reads (with reason) under `out_dir`.
+    """Write the distinct reads once, partitioned by outcome: `clean` or the quarantine reason.
 
-    The classified distinct rows are written once and both tables are split
-    from that copy, so the distinct runs a single time.
+    Clean and quarantined reads are partitions of one table written by one
+    job, so the distinct runs a single time; readers select a partition and
+    the scan reads only its files. Returns the paths of the table and of its
+    clean partition.
     """
-    paths = {n: os.path.join(out_dir, n) for n in ("classified", "clean", "quarantine")}
-    classified_reads(tables.meter_reads(spark, root)).write.mode("overwrite").parquet(paths["classified"])
-    classified = spark.read.parquet(paths["classified"])
-    classified.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(paths["clean"])
-    classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(paths["quarantine"])
-    return paths
+    path = os.path.join(out_dir, "reads")
+    classified = classified_reads(tables.meter_reads(spark, root))
+    (classified.withColumn("outcome", F.coalesce(F.col("reason"), F.lit("clean")))
+     .write.mode("overwrite").partitionBy("outcome").parquet(path))
+    return {"reads": path, "clean": os.path.join(path, "outcome=clean")}
+
+
+def quarantined_reads(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The quarantined reads of an ingest, with their reason."""
+    return spark.read.parquet(paths["reads"]).where(F.col("outcome") != "clean").drop("outcome")
 
 
 def ingest_meter_reads(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the field reads and return the clean reads table as written."""
     paths = write_ingested_reads(spark, root, new_run_dir(spark, "ingest-reads"))
-    return spark.read.parquet(paths["clean"])
+    written = spark.read.parquet(paths["reads"]).where(F.col("outcome") == "clean")
+    return written.select(*READ_COLUMNS)
 
 
 def winning_reads(clean: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from meterflow.config import CONSUMPTION_FEATURES
-from meterflow.operators.reads import write_ingested_reads
+from meterflow.operators.reads import quarantined_reads, write_ingested_reads
 from meterflow.sources import tables
 from meterflow.sources.documents import write_ingested_docs
 from meterflow.sources.medoids import read_medoid_csv
@@ -24,7 +24,7 @@ def test_documents_split_into_current_history_quarantine(spark, odd):
 
 def test_reads_split_into_clean_and_quarantine(spark, odd):
     paths = write_ingested_reads(spark, odd, tempfile.mkdtemp(prefix="ingest-"))
-    clean, quarantine = spark.read.parquet(paths["clean"]), spark.read.parquet(paths["quarantine"])
+    clean, quarantine = spark.read.parquet(paths["clean"]), quarantined_reads(spark, paths)
     distinct = tables.meter_reads(spark, odd).distinct().count()
     assert clean.count() + quarantine.count() == distinct
     reasons = {r["reason"] for r in quarantine.select("reason").distinct().collect()}
