@@ -76,25 +76,31 @@ def _series_coefficients(dof: int) -> list[float]:
     return coefs
 
 
-def pearson_p_value(r: Column, points: int) -> Column:
+def complement_square(r: Column) -> Column:
+    """c = 1 - r^2 (never below 0), the argument of the tail series; bind it as a column."""
+    a = F.abs(r)
+    return F.greatest(F.lit(1.0) - a * a, F.lit(0.0))
+
+
+def pearson_p_value(r: Column, points: int, c: Column | None = None) -> Column:
     """Two-sided p-value of a Pearson r over `points` pairs (Student's t, points - 2 dof).
 
     Exact finite series rather than numerical integration: with c = 1 - r^2,
     S(c) the polynomial of `_series_coefficients`, even v gives
     p = 1 - |r| S and odd v gives p = 1 - (2 / pi)(asin|r| + |r| sqrt(c) S).
-    The result is clamped to [0, 1]; null r gives null.
+    The result is clamped to [0, 1]; null r gives null. The polynomial is
+    written out in Horner form as plain arithmetic, which stays inside
+    generated code; pass `c` as a bound column (`complement_square`) so
+    that it is computed once.
     """
     dof = points - 2
     if dof < 1:
         raise ValueError("a p-value needs at least three points")
     a = F.abs(r)
-    c = F.greatest(F.lit(1.0) - a * a, F.lit(0.0))
-    coefs = _series_coefficients(dof)
-    if coefs:
-        horner = F.aggregate(F.array(*[F.lit(v) for v in reversed(coefs)]), F.lit(0.0),
-                             lambda acc, coef: acc * c + coef)
-    else:
-        horner = F.lit(0.0)
+    c = complement_square(r) if c is None else c
+    horner = F.lit(0.0)
+    for coef in reversed(_series_coefficients(dof)):
+        horner = horner * c + F.lit(coef)
     if dof % 2 == 0:
         p = F.lit(1.0) - a * horner
     else:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterflow.config import CORRELATION_WINDOW, INDICATOR_PREFIX, INDICATORS
 from meterflow.functions.frames import keep_rows
-from meterflow.functions.stats import CenteredSeries, pearson_p_value, pearson_r, window_summary
+from meterflow.functions.stats import CenteredSeries, complement_square, pearson_p_value, pearson_r, window_summary
 from meterflow.functions.text import format_pair
 from meterflow.operators.consumption import consumption_job, long_consumption
 from meterflow.sources import tables
@@ -43,11 +43,12 @@ def correlation_stage(stage: DataFrame, window_values: dict[str, list[float | No
         *[pearson_r(F.col("_x"), F.col("_xs"), CenteredSeries.of(window_values[name]))
           .alias(f"{INDICATOR_PREFIX[name]}_r") for name in INDICATORS],
     )
+    prefixes = [INDICATOR_PREFIX[name] for name in INDICATORS]
+    with_c = rs.select("*", *[complement_square(F.col(f"{p}_r")).alias(f"_c_{p}") for p in prefixes])
     out = []
-    for name in INDICATORS:
-        prefix = INDICATOR_PREFIX[name]
-        out += [F.col(f"{prefix}_r"), pearson_p_value(F.col(f"{prefix}_r"), window).alias(f"{prefix}_p")]
-    return rs.select(*stage.columns, *out)
+    for p in prefixes:
+        out += [F.col(f"{p}_r"), pearson_p_value(F.col(f"{p}_r"), window, F.col(f"_c_{p}")).alias(f"{p}_p")]
+    return with_c.select(*stage.columns, *out)
 
 
 def correlation_frame(spark: SparkSession, root: str, window: int = CORRELATION_WINDOW) -> DataFrame:
