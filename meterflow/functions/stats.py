@@ -37,6 +37,16 @@ class CenteredSeries:
         return cls(centered, math.fsum(centered), math.fsum(c * c for c in centered))
 
 
+def double_literal(value: float) -> str:
+    """SQL text of a double literal that reads back as exactly `value`."""
+    return f"{float(value)!r}D"
+
+
+def literal_array(values) -> Column:
+    """A constant array<double>, built as one SQL expression instead of one call per element."""
+    return F.expr("array(" + ", ".join(double_literal(v) for v in values) + ")")
+
+
 def window_summary(window: Column) -> Column:
     """struct(mean, m2, constant) of a consumption window; bind it once per row."""
     m = moments(window)
@@ -53,7 +63,7 @@ def pearson_r(window: Column, summary: Column, y: CenteredSeries) -> Column:
     """
     if y.centered is None:
         return F.lit(None).cast("double")
-    yc = F.array(*[F.lit(v) for v in y.centered])
+    yc = literal_array(y.centered)
     dot = F.aggregate(F.zip_with(window, yc, lambda a, b: a * b), F.lit(0.0), lambda s, t: s + t)
     sxy = dot - summary["mean"] * F.lit(y.total)
     r = sxy / F.sqrt(summary["m2"] * F.lit(y.sum_squares))
@@ -82,7 +92,7 @@ def complement_square(r: Column) -> Column:
     return F.greatest(F.lit(1.0) - a * a, F.lit(0.0))
 
 
-def pearson_p_value(r: Column, points: int, c: Column | None = None) -> Column:
+def pearson_p_value(r: Column, points: int, c: str | None = None) -> Column:
     """Two-sided p-value of a Pearson r over `points` pairs (Student's t, points - 2 dof).
 
     Exact finite series rather than numerical integration: with c = 1 - r^2,
@@ -90,19 +100,29 @@ def pearson_p_value(r: Column, points: int, c: Column | None = None) -> Column:
     p = 1 - |r| S and odd v gives p = 1 - (2 / pi)(asin|r| + |r| sqrt(c) S).
     The result is clamped to [0, 1]; null r gives null. The polynomial is
     written out in Horner form as plain arithmetic, which stays inside
-    generated code; pass `c` as a bound column (`complement_square`) so
-    that it is computed once.
+    generated code; `c` names a bound column holding `complement_square(r)`
+    so that it is computed once.
     """
     dof = points - 2
     if dof < 1:
         raise ValueError("a p-value needs at least three points")
     a = F.abs(r)
-    c = complement_square(r) if c is None else c
-    horner = F.lit(0.0)
-    for coef in reversed(_series_coefficients(dof)):
-        horner = horner * c + F.lit(coef)
+    if c is None:
+        c_col, c_sql = complement_square(r), None
+    else:
+        c_col, c_sql = F.col(c), f"`{c}`"
+    coefs = list(reversed(_series_coefficients(dof)))
+    if c_sql is None:
+        horner = F.lit(0.0)
+        for coef in coefs:
+            horner = horner * c_col + F.lit(coef)
+    else:
+        text = "0.0D"
+        for coef in coefs:
+            text = f"({text} * {c_sql} + {double_literal(coef)})"
+        horner = F.expr(text)
     if dof % 2 == 0:
         p = F.lit(1.0) - a * horner
     else:
-        p = F.lit(1.0) - F.lit(2.0 / math.pi) * (F.asin(F.least(a, F.lit(1.0))) + a * F.sqrt(c) * horner)
+        p = F.lit(1.0) - F.lit(2.0 / math.pi) * (F.asin(F.least(a, F.lit(1.0))) + a * F.sqrt(c_col) * horner)
     return F.when(r.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))

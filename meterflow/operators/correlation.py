@@ -47,7 +47,7 @@ def correlation_stage(stage: DataFrame, window_values: dict[str, list[float | No
     with_c = rs.select("*", *[complement_square(F.col(f"{p}_r")).alias(f"_c_{p}") for p in prefixes])
     out = []
     for p in prefixes:
-        out += [F.col(f"{p}_r"), pearson_p_value(F.col(f"{p}_r"), window, F.col(f"_c_{p}")).alias(f"{p}_p")]
+        out += [F.col(f"{p}_r"), pearson_p_value(F.col(f"{p}_r"), window, f"_c_{p}").alias(f"{p}_p")]
     return with_c.select(*stage.columns, *out)
 
 
