@@ -67,7 +67,7 @@ def queue_replace(queue: DataFrame, stage: int, new_ids: DataFrame) -> DataFrame
     return others.unionByName(replaced)
 
 
-def queue_advance(queue: DataFrame, stage: int, consumed: DataFrame, output: DataFrame) -> DataFrame:
+def advance_queue(queue: DataFrame, stage: int, consumed: DataFrame, output: DataFrame) -> DataFrame:
     """After stage `stage` ran: drop its consumed ids from its queue and merge its output into the next.
 
     Ids already waiting in the next queue stay; each id appears once per
@@ -82,14 +82,14 @@ def queue_advance(queue: DataFrame, stage: int, consumed: DataFrame, output: Dat
     return kept.distinct()
 
 
-def queue_advance_first_stage(spark: SparkSession, root: str) -> DataFrame:
+def queue_advance(spark: SparkSession, root: str) -> DataFrame:
     """Stage-1 hand-off: its queue is consumed, ids with stage-1 output join the stage-2 queue."""
     from meterflow.operators.consumption import consumption_job
 
     queue = queue_from_control(spark, root)
     consumed = queue_lookup_frame(queue, 1)
     output = consumption_job(spark, root).select("installation_id").join(consumed, "installation_id", "left_semi")
-    return queue_advance(queue, 1, consumed, output)
+    return advance_queue(queue, 1, consumed, output)
 
 
 def status_update(control: DataFrame, status: F.Column) -> DataFrame:

@@ -29,7 +29,7 @@ from meterflow.config import CONSUMPTION_FEATURES, STAGE_QUEUES
 from meterflow.operators.consumption import consumption_frame
 from meterflow.operators.correlation import CORRELATION_COLUMNS, correlation_stage
 from meterflow.operators.merge import merge_by_key
-from meterflow.operators.queues import queue_advance, queue_from_control
+from meterflow.operators.queues import advance_queue, queue_from_control
 from meterflow.operators.segments import census_segments, consumption_segments
 from meterflow.session import new_run_dir
 from meterflow.sources import tables
@@ -183,7 +183,7 @@ class IncrementalRun:
 
         handed = self.read(processed_path, PROCESSED_SCHEMA).select("installation_id")
         queue_path = self._version_dir(version, "queue")
-        queue_advance(queue, stage, pending, handed).write.mode("overwrite").parquet(queue_path)
+        advance_queue(queue, stage, pending, handed).write.mode("overwrite").parquet(queue_path)
 
         paths = {"queue": queue_path, "meters": last.meters, "segments": last.segments, "processed": processed_path}
         paths[table] = result_path

@@ -28,8 +28,8 @@ def test_queue_from_control_and_distinct_ids(spark):
 def test_queue_advance_keeps_waiting_ids_and_is_idempotent(spark):
     queue = spark.createDataFrame([(1, 1), (1, 2), (2, 9)], "stage int, installation_id bigint")
     consumed = spark.createDataFrame([(1,), (2,)], "installation_id bigint")
-    once = queues.queue_advance(queue, 1, consumed, consumed)
-    twice = queues.queue_advance(once, 1, consumed, consumed)
+    once = queues.advance_queue(queue, 1, consumed, consumed)
+    twice = queues.advance_queue(once, 1, consumed, consumed)
     expected = [(2, 1), (2, 2), (2, 9)]
     assert sorted(tuple(r) for r in once.collect()) == expected
     assert sorted(tuple(r) for r in twice.collect()) == expected
