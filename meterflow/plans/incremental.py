@@ -31,7 +31,7 @@ from meterflow.operators.correlation import CORRELATION_COLUMNS, correlation_sta
 from meterflow.operators.merge import merge_by_key
 from meterflow.operators.queues import advance_queue, queue_from_control
 from meterflow.operators.segments import census_segments, consumption_segments
-from meterflow.session import new_run_dir
+from meterflow.session import new_run_dir, path_exists
 from meterflow.sources import tables
 from meterflow.sources.indicators import indicator_window, latest_revisions
 from meterflow.sources.medoids import medoid_model
@@ -85,10 +85,10 @@ class IncrementalRun:
     # ------------------------------------------------------------ state
 
     def last_commit(self) -> Commit | None:
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except Exception:
+        """The newest committed version, or None before the run started; read errors propagate."""
+        if not path_exists(self.spark, self.commits_path):
             return None
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
         row = log.orderBy(F.col("version").desc()).limit(1).collect()
         return Commit(**row[0].asDict()) if row else None
 
