@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -28,9 +29,8 @@ def split_table(spark, root, name, parts, order, by_time=None):
     else:
         df = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))
     for p in range(parts):
-        df.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(os.path.join(out, f"part{p}"))
-        src = [f for f in os.listdir(os.path.join(out, f"part{p}")) if f.endswith(".parquet")][0]
-        os.rename(os.path.join(out, f"part{p}", src), os.path.join(out, f"{name}-{p}.parquet"))
+        part = df.where(F.col("_part") == p).drop("_part").toArrow()
+        pq.write_table(part, os.path.join(out, f"{name}-{p}.parquet"))
     return out
 
 
