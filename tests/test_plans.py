@@ -43,3 +43,26 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = plan_of(consumption.gap_positions(spark, sf001))
     schema = re.search(r"ReadSchema: struct<([^>]*(?:<[^>]*>)?[^>]*)>", plan).group(1)
     assert "source" not in schema and "readings" in schema
+
+
+def test_fenced_filter_does_not_copy_the_fold(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from meterflow.functions.frames import keep_rows
+
+    profile = consumption.series_profile_frame(consumption.consumption_job(spark, sf001))
+    base = len(plan_of(profile))
+    fenced = len(plan_of(keep_rows(profile, F.col("mean").isNotNull())))
+    pushed = len(plan_of(profile.where(F.col("mean").isNotNull())))
+    assert fenced < 1.5 * base
+    assert pushed > fenced
+
+
+def test_keep_rows_treats_null_as_false(spark):
+    from pyspark.sql import functions as F
+
+    from meterflow.functions.frames import keep_rows
+
+    df = spark.createDataFrame([(1, True), (2, False), (3, None)], "id long, keep boolean")
+    assert [r["id"] for r in keep_rows(df, F.col("keep")).collect()] == [1]
+    assert keep_rows(df, F.col("keep")).columns == ["id", "keep"]
