@@ -1,7 +1,7 @@
 """Per-stage work queues held in control documents.
 
 Control documents list pending installations per stage in four arrays. They
-are re-aimed as one long table `queue(stage, installation_id)`, so that a
+are turned into one long table `queue(stage, installation_id)`, so that a
 stage selects its work with a semi-join and hands ids on with set
 operations instead of driver-side id lists.
 """
@@ -15,6 +15,7 @@ from meterflow.config import STAGE_QUEUES
 from meterflow.sources import tables
 from meterflow.sources.documents import current_documents
 
+
 def _stage_entries() -> F.Column:
     return F.array(*[F.struct(F.lit(stage).alias("stage"), F.col(col).alias("ids"))
                      for stage, col in STAGE_QUEUES.items()])
