@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.config import INDICATORS
-from meterflow.functions.stats import CenteredSeries, pearson_p_value, pearson_r, window_summary
+from meterflow.functions.stats import pearson_p_value
 from meterflow.functions.text import format_pair, parse_pair
 from meterflow.operators import correlation
 from meterflow.operators.correlation import correlation_stage

@@ -3,7 +3,6 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from meterflow.functions import series as S
 from meterflow.operators.consumption import consumption_job, consumption_stage
