@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.storage import blocks_for
 
 #: Rows of a candidate block and of a query block.
-CANDIDATES_PER_BLOCK = 2048
+CANDIDATES_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 2048
 
 PAIRED = ["_width", "_candidates", "_queries"]
