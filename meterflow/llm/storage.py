@@ -55,6 +55,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small_side(df: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """`df`, of few fixed-width columns, marked for broadcasting if it has at most `most` rows, and else as it is."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def blocks_for(rows: int, rows_per_block: int) -> int:
     """Number of blocks that hold `rows_per_block` rows each on average."""
     return max(1, -(-rows // rows_per_block))
