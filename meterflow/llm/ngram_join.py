@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.components import connected_components
-from meterflow.llm.storage import Workspace, corpus_table
+from meterflow.llm.storage import Workspace, corpus_table, small_side
 from meterflow.llm.words import WordHashes, ngrams
 
 #: N-grams known as frequent when ordering, at most. Any order gives the same links; a better one gives fewer candidates.
@@ -194,6 +194,18 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          .unionByName(numbered.where("size = 0 OR id IS NULL").select("id", "size", F.col("id").alias("component"))))
 
 
+def first_of_each_group(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of `df` that are the first of their group of similar documents, by id.
+
+    Rows with a null id or without words are in no group and stay. Of rows that
+    repeat the id that stays, all stay.
+    """
+    found = similar_documents(df, id_col, text_col, n, percent)
+    others = found.where("component != id").select(F.col("id").alias("other")).distinct()
+    rows = df.select(F.struct(*[df[c] for c in df.columns]).alias("row"))
+    return rows.join(small_side(others), F.col("row")[id_col] == F.col("other"), "left_anti").select("row.*")
+
+
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their 4-word n-grams."""
     found = similar_documents(corpus_table(spark, root, "documents"), n=4, percent=85)
