@@ -67,13 +67,13 @@ def frequent_ngrams(sets: DataFrame) -> np.ndarray:
 
 
 def prefixes(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
-    """`id`, `size`, `digest`, `rare` (n-grams not known as frequent) and `prefix`, the first n-grams in the global order."""
+    """`id`, `size`, `digest`, `rare` (n-grams not known as frequent), `prefix` (the first n-grams in the global order) and its digest."""
     by_value = np.argsort(frequent)
     values = frequent[by_value]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rare, firsts = [], []
+            rare, firsts, prefix_digests = [], [], []
             for raw in batch.column(3):
                 grams = np.frombuffer(raw.as_buffer(), np.int64)
                 place = np.zeros(len(grams), dtype=np.int64)
@@ -83,13 +83,14 @@ def prefixes(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
                 length = len(grams) - -(-percent * len(grams) // 100) + 1
                 rare.append(int((place == 0).sum()))
                 firsts.append(grams[np.argsort(place, kind="stable")[:length]])
+                prefix_digests.append(xxhash.xxh3_128_digest(firsts[-1].tobytes()))
             ends = np.cumsum([0, *map(len, firsts)])
             prefix = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*firsts, np.empty(0, np.int64)])))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(rare, pa.int64()), prefix],
-                                             names=["id", "size", "digest", "rare", "prefix"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(rare, pa.int64()), prefix, pa.array(prefix_digests, pa.binary())],
+                                             names=["id", "size", "digest", "rare", "prefix", "prefix_digest"])
 
     return sets.where("size > 0 AND id IS NOT NULL").select("id", "size", "digest", "grams").mapInArrow(
-        run, "id long, size long, digest binary, rare long, prefix array<long>")
+        run, "id long, size long, digest binary, rare long, prefix array<long>, prefix_digest binary")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -149,15 +150,19 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
         first = work.table(prefixes(sets, frequent_ngrams(sets), percent), "prefixes")
 
         # Equal sets are one member, and members with equal prefix and size one group, each named by its smallest id.
-        members = first.groupBy("digest", "size").agg(F.min("id").alias("member"), F.min("rare").alias("rare"),
-                                                      F.first("prefix").alias("prefix"))
-        members = work.table(members, "members")
-        groups = work.table(members.groupBy("prefix", "size").agg(F.min("member").alias("group"), F.min("rare").alias("rare")), "groups")
-        in_group = work.table(members.join(groups.drop("rare"), ["prefix", "size"]).select("member", "group", "size"), "in-group")
-        meetings = groups.select("group", "size", "rare", F.posexplode("prefix").alias("place", "gram"))
+        members = work.table(first.groupBy("digest", "size").agg(F.min("id").alias("member"), F.min("prefix_digest").alias("prefix_digest")), "members")
+        groups = members.groupBy("prefix_digest", "size").agg(F.min("member").alias("group"))
+        in_group = work.table(members.join(groups, ["prefix_digest", "size"]).select("member", "group", "size"), "in-group")
+        heads = in_group.select(F.col("group").alias("id"), "size").distinct()
+        meetings = (first.join(heads, ["id", "size"], "left_semi")
+                    .select(F.col("id").alias("group"), F.col("size").cast("int").alias("size"), (F.col("rare") / F.col("size")).cast("float").alias("rare"),
+                            F.posexplode("prefix").alias("place", "gram")))
+        # Most n-grams are in one group only, and go before anything more is shuffled.
+        several = meetings.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+        meetings = work.table(meetings.join(several, "gram", "left_semi"), "meetings")
         # Who can't overlap enough even with the smallest other document of an n-gram needn't be met there.
-        typical = F.min(F.struct(F.col("rare") / F.col("size"), F.col("group"), F.col("size"), F.col("place"))).alias("typical")
-        popular = meetings.groupBy("gram").agg(F.count("*").alias("groups"), F.min("size").alias("least"), typical).where("groups > 1")
+        typical = F.min(F.struct("rare", "group", "size", "place")).alias("typical")
+        popular = meetings.groupBy("gram").agg(F.min("size").alias("least"), typical)
         met = work.table(
             meetings.join(popular, "gram")
             .where((F.col("size") - F.col("place")) * (100 + percent) >= (F.col("size") + F.col("least")) * percent), "met")
