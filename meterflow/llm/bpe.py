@@ -27,7 +27,7 @@ from meterflow.llm.storage import corpus_table
 #: White space, spelled out because libraries differ in a few control characters.
 SPACE = r" \t\n\x0b\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Stretches of text remembered by a task, and the characters that it splits at a time.
-REMEMBERED, CHARACTERS = 600_000, 1 << 20
+REMEMBERED, CHARACTERS = 250_000, 1 << 20
 #: Longest piece, in bytes, that is merged together with others.
 SHORT = 64
 #: Pieces merged at once, few enough for their trees to stay in the processor's cache.
