@@ -92,7 +92,7 @@ class Block:
             backoff = np.ones(len(score))
             backoff[self.ends[n]] = BACKOFF
             score = np.where(counts[n] > 0, counts[n] / np.maximum(history, 1), backoff * score)
-        return np.bincount(self.doc, weights=np.log(score), minlength=len(self.lengths))
+        return np.bincount(self.doc, weights=np.log(score), minlength=len(self.lengths)).astype(np.float64)
 
 
 def score_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 2) -> DataFrame:
