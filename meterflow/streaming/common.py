@@ -19,11 +19,18 @@ from meterflow.sources.tables import SCHEMAS
 
 
 def read_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of table `name` under `root` (`<root>/<name>.parquet` or a folder of such files)."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream of table `name` under `root`: files `<root>/<name>*.parquet`, or folders of part files so named.
+
+    A missing table raises, since a stream over no files would be empty without an error.
+    """
+    pattern = os.path.join(root, f"{name}*.parquet")
+    fs, jpath, _ = _fs(spark, pattern)
+    if not fs.globStatus(jpath):
+        raise FileNotFoundError(f"no table at {pattern}")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(pattern)
 
 
 def run_available(stream_writer, checkpoint: str) -> None:

@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from meterflow.operators.reads import assemble_series, clean_reads
 from meterflow.plans.full_run import full_segmentation
 from meterflow.sources import tables
 from meterflow.sources.documents import ingest_meter_docs
+from meterflow.streaming import common
 from meterflow.streaming import documents as D
 from meterflow.streaming import reads as R
 
@@ -92,3 +94,15 @@ def test_telemetry_daily_usage(spark, sf001):
         g = got[key]
         assert (g["reads"], g["first_reading"], g["last_reading"]) == (len(members), first["reading"], last["reading"])
         assert g["usage"] == last["reading"] - first["reading"]
+
+
+def test_stream_reads_a_table_kept_as_a_folder(spark, sf001, tmp_path):
+    table = spark.read.parquet(os.path.join(sf001, "meter_docs.parquet"))
+    table.repartition(3).write.parquet(str(tmp_path / "meter_docs.parquet"))
+    for number, root in enumerate((sf001, str(tmp_path))):
+        query = (common.read_stream(spark, root, "meter_docs").writeStream.format("memory").queryName(f"folder_{number}")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert spark.table(f"folder_{number}").count() == table.count()
+    with pytest.raises(FileNotFoundError):
+        common.read_stream(spark, str(tmp_path), "meter_reads")
