@@ -14,14 +14,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.sources.tables import SCHEMAS
 
 
+#: Input of one micro-batch, about: a long history is caught up with in several.
+MOST_BYTES = 200 << 30
+
+
 def read_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream of table `name` under `root`: files `<root>/<name>*.parquet`, or folders of part files so named.
 
-    A missing table raises, since a stream over no files would be empty without an error.
+    A micro-batch takes `files_per_trigger` files, or about `MOST_BYTES`. A missing table raises, since a stream over no files would be empty without an error.
     """
     pattern = os.path.join(root, f"{name}*.parquet")
     fs, jpath, _ = _fs(spark, pattern)
@@ -30,6 +35,8 @@ def read_stream(spark: SparkSession, root: str, name: str, files_per_trigger: in
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MOST_BYTES)
     return reader.parquet(pattern)
 
 
@@ -112,3 +119,29 @@ class AppendedTable:
                 if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                     out.append(int(name[6:]))
         return sorted(out)
+
+
+FINGERPRINT = ("fingerprint", "fingerprint_check")
+
+
+def with_fingerprint(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """`df` with a 96-bit hash of `columns` in two parts, equal for copies of a row."""
+    # Hashes skip nulls, so which columns are null counts too.
+    parts = [*columns, *[F.isnull(c) for c in columns]]
+    return df.withColumn("fingerprint", F.xxhash64(*parts)).withColumn("fingerprint_check", F.hash(*parts))
+
+
+class DeliveredRows(AppendedTable):
+    """The rows of all batches, each distinct one in the batch that delivered it first.
+
+    Copies are recognised by fingerprint against everything delivered before,
+    so nothing depends on the order of arrival and nothing is held in state.
+    """
+
+    def take(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Keep the rows of `batch` that no earlier batch delivered, and return them."""
+        rows = batch.dropDuplicates(list(FINGERPRINT))
+        # Only the copies among the earlier rows meet the batch, so the history isn't shuffled for a small one.
+        known = self.before(batch_id).join(rows.select(*FINGERPRINT), list(FINGERPRINT), "left_semi").select(*FINGERPRINT)
+        self.write(rows.join(known, list(FINGERPRINT), "left_anti"), batch_id)
+        return self.spark.read.schema(self.schema).parquet(self.part_path(batch_id))

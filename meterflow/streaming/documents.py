@@ -80,14 +80,14 @@ class CurrentDocsStream:
         run_available(stream.writeStream.foreachBatch(apply), os.path.join(self.state_dir, "checkpoint"))
 
 
-def stream_docs_upsert(spark: SparkSession, root: str) -> DataFrame:
+def stream_docs_upsert(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """The current-readings table kept up to date from a stream of reading documents."""
-    job = CurrentDocsStream(spark, new_run_dir(spark, "stream-docs"))
+    job = CurrentDocsStream(spark, state_dir or new_run_dir(spark, "stream-docs"))
     job.run(root)
     return job.current.latest()
 
 
-def stream_segment_refresh(spark: SparkSession, root: str) -> DataFrame:
+def stream_segment_refresh(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Both segments recomputed for installations whose current document changes, as documents stream in.
 
     Model parameters (indicator window, medoids) are loaded once. Each
@@ -98,7 +98,7 @@ def stream_segment_refresh(spark: SparkSession, root: str) -> DataFrame:
     window = indicator_window(latest_revisions(tables.indicators(spark, root)))
     cons_model = medoid_model(spark, root, "consumption")
     cens_model = medoid_model(spark, root, "census")
-    job = CurrentDocsStream(spark, new_run_dir(spark, "stream-segments"))
+    job = CurrentDocsStream(spark, state_dir or new_run_dir(spark, "stream-segments"))
     segments = VersionedTable(spark, os.path.join(job.state_dir, "segments"), SEGMENT_SCHEMA)
     registry = tables.installations(spark, root)
 
@@ -118,13 +118,13 @@ def stream_segment_refresh(spark: SparkSession, root: str) -> DataFrame:
     return segments.latest()
 
 
-def stream_queue_ingest(spark: SparkSession, root: str) -> DataFrame:
+def stream_queue_ingest(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """The long queue table maintained from control documents arriving as a stream.
 
     A repeated document (same doc_id) counts once: the latest version of
     each document is kept and the queue is derived from those documents.
     """
-    state = new_run_dir(spark, "stream-queue")
+    state = state_dir or new_run_dir(spark, "stream-queue")
     control = VersionedTable(spark, os.path.join(state, "control"), SCHEMAS["stage_control"])
     queue = VersionedTable(spark, os.path.join(state, "queue"), "stage int, installation_id bigint, docs bigint")
 

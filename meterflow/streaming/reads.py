@@ -13,11 +13,12 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meterflow.operators.reads import READ_COLUMNS, normalise_channel, quarantine_reason, series_from_winners
 from meterflow.session import new_run_dir
-from meterflow.streaming.common import VersionedTable, read_stream, run_available
+from meterflow.streaming.common import (
+    FINGERPRINT, DeliveredRows, VersionedTable, read_stream, run_available, with_fingerprint,
+)
 
 FIRST_PERIOD_END = "2015-02-01"
 LATENESS_DAYS = 30
@@ -27,14 +28,22 @@ SERIES_SCHEMA = "installation_id bigint, readings array<bigint>, reads bigint"
 CONSUMPTION_SCHEMA = "installation_id bigint, period int, consumption bigint"
 
 
+DAY = 86_400_000_000
+
+
 def period_limit(period: Column, days: int = LATENESS_DAYS) -> Column:
-    """Latest on-time arrival for a period: its month end plus `days` days."""
-    end = F.add_months(F.lit(FIRST_PERIOD_END).cast("date"), period - 1).cast("timestamp")
-    return end + F.make_dt_interval(F.lit(days))
+    """Latest on-time arrival for a period, its month end plus `days` days, in microseconds since 1970 UTC."""
+    end = F.add_months(F.lit(FIRST_PERIOD_END).cast("date"), period - 1)
+    return (F.unix_date(end) + days).cast("long") * DAY
 
 
 def is_late(days: int = LATENESS_DAYS) -> Column:
-    return F.coalesce(F.col("ingested_at") > period_limit(F.col("period"), days), F.lit(False))
+    return F.coalesce(F.unix_micros("ingested_at") > period_limit(F.col("period"), days), F.lit(False))
+
+
+def utc_day(moment: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / DAY).cast("int"))
 
 
 def consumption_pairs(series: DataFrame) -> DataFrame:
@@ -50,18 +59,15 @@ def consumption_pairs(series: DataFrame) -> DataFrame:
 
 WINNERS_SCHEMA = ("installation_id bigint, period int, w struct<read_at: timestamp, reading: bigint>, "
                   "reads bigint")
-
-# How long a delivered read is remembered to recognise a re-sent copy. Copies
-# are identical rows, so they share ingested_at, and the stream arrives in
-# ingestion order: a copy comes within this delay of the first delivery.
-REPEAT_DELAY = "1 day"
+DELIVERED_SCHEMA = ("installation_id bigint, period int, read_at timestamp, reading bigint, "
+                    "fingerprint bigint, fingerprint_check int")
 
 
 class ReadSeriesStream:
     """Maintains the per-installation reading series (and per-period consumption) from a read stream.
 
-    Re-sent copies are dropped by the stream's own deduplication state,
-    bounded by a watermark on ingested_at. Each micro-batch then merges its
+    Re-sent copies are recognised by fingerprint, in whatever order reads
+    arrive. Each micro-batch then merges its
     per-(installation, period) winners into a winners table of at most one
     row per period, and rebuilds the series of the installations it touched
     from that table alone, never from the read history.
@@ -69,21 +75,22 @@ class ReadSeriesStream:
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark, self.state_dir = spark, state_dir
+        self.delivered = DeliveredRows(spark, os.path.join(state_dir, "delivered"), DELIVERED_SCHEMA)
         self.winners = VersionedTable(spark, os.path.join(state_dir, "winners"), WINNERS_SCHEMA)
         self.series = VersionedTable(spark, os.path.join(state_dir, "series"), SERIES_SCHEMA)
         self.consumption = VersionedTable(spark, os.path.join(state_dir, "consumption"), CONSUMPTION_SCHEMA)
 
     @staticmethod
     def on_time_clean(stream: DataFrame) -> DataFrame:
-        """Usable, on-time reads, each distinct row once."""
-        kept = stream.where(~is_late() & quarantine_reason().isNull()).select(*READ_COLUMNS)
-        return kept.withWatermark("ingested_at", REPEAT_DELAY).dropDuplicatesWithinWatermark(list(READ_COLUMNS))
+        """Usable, on-time reads with the fingerprint of their row."""
+        kept = with_fingerprint(stream.where(~is_late() & quarantine_reason().isNull()), READ_COLUMNS)
+        return kept.select("installation_id", "period", "read_at", "reading", *FINGERPRINT)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch's winners per (installation, period), then rebuild the touched series."""
         keys = ["installation_id", "period"]
-        fresh = batch.groupBy(*keys).agg(F.max(F.struct("read_at", "reading")).alias("w"),
-                                         F.count(F.lit(1)).alias("reads"))
+        fresh = self.delivered.take(batch, batch_id).groupBy(*keys).agg(F.max(F.struct("read_at", "reading")).alias("w"),
+                                                                         F.count(F.lit(1)).alias("reads"))
         prev = self.winners.latest(before=batch_id)
         merged = (prev.join(fresh.select(*keys), keys, "left_semi").unionByName(fresh)
                   .groupBy(*keys).agg(F.max("w").alias("w"), F.sum("reads").cast("long").alias("reads")))
@@ -104,90 +111,84 @@ class ReadSeriesStream:
         run_available(stream.writeStream.foreachBatch(self.apply), os.path.join(self.state_dir, "checkpoint"))
 
 
-def stream_reads_to_series(spark: SparkSession, root: str) -> DataFrame:
-    """Reading series assembled continuously from on-time field reads."""
-    job = ReadSeriesStream(spark, new_run_dir(spark, "stream-series"))
+def stream_reads_to_series(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Reading series assembled continuously from on-time field reads; a known `state_dir` resumes its stream."""
+    job = ReadSeriesStream(spark, state_dir or new_run_dir(spark, "stream-series"))
     job.run(root)
     return job.series.latest()
 
 
-def stream_period_consumption(spark: SparkSession, root: str) -> DataFrame:
+def stream_period_consumption(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Per-period consumption from consecutive winning reads, kept current as corrected reads arrive."""
-    job = ReadSeriesStream(spark, new_run_dir(spark, "stream-consumption"))
+    job = ReadSeriesStream(spark, state_dir or new_run_dir(spark, "stream-consumption"))
     job.run(root)
     return job.consumption.latest()
 
 
+LATE_COLUMNS = ("installation_id", "period", "read_at", "reading", "ingested_at", "days_late")
+LATE_SCHEMA = ("installation_id bigint, period int, read_at timestamp, reading bigint, ingested_at timestamp, "
+               "days_late int, fingerprint bigint, fingerprint_check int")
+
+
 def late_reads(stream: DataFrame) -> DataFrame:
-    """Distinct late reads with the whole days by which they missed their period's limit."""
-    late = (stream.where(is_late()).withWatermark("ingested_at", REPEAT_DELAY)
-            .dropDuplicatesWithinWatermark(list(READ_COLUMNS)))
-    over = F.unix_micros(F.col("ingested_at")) - F.unix_micros(period_limit(F.col("period")))
-    return late.select("installation_id", "period", "read_at", "reading", "ingested_at",
-                       F.floor(over / F.lit(86_400_000_000)).cast("int").alias("days_late"))
+    """Late reads with the whole days by which they missed their period's limit, and the fingerprint of their row."""
+    over = F.unix_micros("ingested_at") - period_limit(F.col("period"))
+    late = with_fingerprint(stream.where(is_late()), READ_COLUMNS)
+    return late.withColumn("days_late", F.floor(over / DAY).cast("int")).select(*LATE_COLUMNS, *FINGERPRINT)
 
 
-def stream_late_reads_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def stream_late_reads_quarantine(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Late field reads diverted to a quarantine table as they arrive, each distinct row once.
 
-    Re-sent copies are dropped by the stream's deduplication state, bounded
-    by the watermark on ingested_at; the Parquet sink's log makes the appends
-    exactly-once across restarts.
+    A known `state_dir` resumes its stream; a batch repeated after a failure
+    replaces its own part of the table.
     """
-    state = new_run_dir(spark, "stream-late")
-    sink = os.path.join(state, "quarantine")
-    writer = late_reads(read_stream(spark, root, "meter_reads")).writeStream.format("parquet").option("path", sink)
-    run_available(writer.outputMode("append"), os.path.join(state, "checkpoint"))
-    return spark.read.parquet(sink)
+    state = state_dir or new_run_dir(spark, "stream-late")
+    quarantine = DeliveredRows(spark, os.path.join(state, "quarantine"), LATE_SCHEMA)
+    writer = late_reads(read_stream(spark, root, "meter_reads")).writeStream
+    run_available(writer.foreachBatch(lambda batch, batch_id: quarantine.take(batch, batch_id)),
+                  os.path.join(state, "checkpoint"))
+    return quarantine.all().select(*LATE_COLUMNS)
 
 
-DAILY_SCHEMA = T.StructType([
-    T.StructField("installation_id", T.LongType()), T.StructField("day", T.DateType()),
-    T.StructField("reads", T.LongType()), T.StructField("first_reading", T.LongType()),
-    T.StructField("last_reading", T.LongType()), T.StructField("usage", T.LongType()),
-])
+DAILY_SCHEMA = ("installation_id bigint, day date, reads bigint, first struct<read_at: timestamp, negated: bigint>, "
+                "last struct<read_at: timestamp, reading: bigint>")
+DAILY_DELIVERED_SCHEMA = ("installation_id bigint, day date, read_at timestamp, reading bigint, "
+                          "fingerprint bigint, fingerprint_check int")
 
 
 def telemetry_reads(stream: DataFrame) -> DataFrame:
     """Usable telemetry reads that reached the platform within two days of the end of their day."""
     t = stream.where((normalise_channel(F.col("channel")) == "telemetry") & F.col("installation_id").isNotNull()
                      & (F.col("reading") >= 0))
-    day = F.to_date("read_at")
-    limit = F.date_add(day, 1).cast("timestamp") + F.make_dt_interval(F.lit(TELEMETRY_LATENESS_DAYS))
-    return t.where(F.col("ingested_at") <= limit).select(*READ_COLUMNS, day.alias("day"))
-
-
-def daily_usage(reads: DataFrame) -> DataFrame:
-    """Per installation and day: reads, first and last reading (ties to the greater reading), usage."""
-    agg = reads.groupBy("installation_id", "day").agg(
-        F.count(F.lit(1)).alias("reads"),
-        F.min(F.struct(F.col("read_at"), (-F.col("reading")).alias("neg"))).alias("first"),
-        F.max(F.struct("read_at", "reading")).alias("last"),
-    )
-    return agg.select("installation_id", "day", "reads", (-F.col("first.neg")).alias("first_reading"),
-                      F.col("last.reading").alias("last_reading"),
-                      (F.col("last.reading") + F.col("first.neg")).alias("usage"))
-
-
-def telemetry_daily_usage(spark: SparkSession, root: str) -> DataFrame:
-    """Daily usage of telemetered meters, computed as a stream and upserted per (installation, day).
-
-    Reads arrive in ingestion order, so an on-time read is never more than
-    three days older than the newest read already seen: a three-day
-    watermark on read_at bounds the deduplication and aggregation state
-    without dropping any on-time read. Each micro-batch emits the days it
-    changed, which replace their earlier rows in the table.
-    """
-    state = new_run_dir(spark, "stream-telemetry")
-    table = VersionedTable(spark, os.path.join(state, "daily"), DAILY_SCHEMA)
-    reads = telemetry_reads(read_stream(spark, root, "meter_reads")).withWatermark("read_at", "3 days")
-    usage = daily_usage(reads.dropDuplicatesWithinWatermark(list(READ_COLUMNS)))
+    day = utc_day("read_at")
+    limit = (F.unix_date(day) + 1 + TELEMETRY_LATENESS_DAYS).cast("long") * DAY
+    return t.where(F.unix_micros("ingested_at") <= limit).select(*READ_COLUMNS, day.alias("day"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = table.latest(before=batch_id)
-        changed = batch.select("installation_id", "day", "reads", "first_reading", "last_reading", "usage")
-        kept = prev.join(changed.select("installation_id", "day"), ["installation_id", "day"], "left_anti")
-        table.write(kept.unionByName(changed), batch_id)
 
-    run_available(usage.writeStream.outputMode("update").foreachBatch(upsert), os.path.join(state, "checkpoint"))
-    return table.latest()
+def telemetry_daily_usage(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Daily usage of telemetered meters, computed as a stream and updated per installation and day.
+
+    Each micro-batch adds its reads to the days they belong to. A day is
+    closed two days after its end, since later reads are dropped. At equal
+    times the greater reading counts. A known `state_dir` resumes its stream.
+    """
+    state = state_dir or new_run_dir(spark, "stream-telemetry")
+    delivered = DeliveredRows(spark, os.path.join(state, "delivered"), DAILY_DELIVERED_SCHEMA)
+    table = VersionedTable(spark, os.path.join(state, "daily"), DAILY_SCHEMA)
+    keys = ["installation_id", "day"]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        fresh = delivered.take(batch, batch_id).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("reads"), F.min(F.struct("read_at", (-F.col("reading")).alias("negated"))).alias("first"),
+            F.max(F.struct("read_at", "reading")).alias("last"))
+        days = table.latest(before=batch_id).unionByName(fresh).groupBy(*keys).agg(
+            F.sum("reads").alias("reads"), F.min("first").alias("first"), F.max("last").alias("last"))
+        table.write(days, batch_id)
+
+    reads = with_fingerprint(telemetry_reads(read_stream(spark, root, "meter_reads")), READ_COLUMNS)
+    reads = reads.select(*keys, "read_at", "reading", *FINGERPRINT)
+    run_available(reads.writeStream.foreachBatch(update), os.path.join(state, "checkpoint"))
+    first, last = -F.col("first.negated"), F.col("last.reading")
+    return table.latest().select(*keys, "reads", first.alias("first_reading"), last.alias("last_reading"),
+                                 (last - first).alias("usage"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterflow.operators.queues import queue_from_control
 from meterflow.operators.reads import assemble_series, clean_reads
 from meterflow.plans.full_run import full_segmentation
+from meterflow.plans.incremental import same_rows
 from meterflow.sources import tables
 from meterflow.sources.documents import ingest_meter_docs
 from meterflow.streaming import common
@@ -52,6 +53,23 @@ def test_read_series_stream_equals_batch(spark, sf001):
         pairs, ["installation_id", "period", "consumption"])
 
 
+def test_read_streams_resume_and_accept_any_order(spark, sf001, tmp_path):
+    """A stream stopped after one file, then given older, newer and repeated reads, ends like one over the whole table."""
+    src = split_table(spark, sf001, "meter_reads", 3, [], by_time="ingested_at")
+    files = [os.path.join(src, f"meter_reads-{p}.parquet") for p in range(3)]
+    root = tmp_path / "arriving"
+    root.mkdir()
+    streams = (R.stream_reads_to_series, R.stream_late_reads_quarantine, R.telemetry_daily_usage)
+    for name, source in (("b", files[1]), ("a", files[0]), ("again", files[1]), ("c", files[2])):
+        pq.write_table(pq.read_table(source), root / f"meter_reads-{name}.parquet")
+        if name != "again":
+            resumed = [s(spark, str(root), str(tmp_path / s.__name__)) for s in streams]
+    for stream, got in zip(streams, resumed):
+        expected = stream(spark, sf001)
+        assert expected.count() > 0
+        assert same_rows(got, expected)
+
+
 def test_late_quarantine_is_distinct_late_rows(spark, sf001):
     got = R.stream_late_reads_quarantine(spark, sf001)
     raw = tables.meter_reads(spark, sf001)
