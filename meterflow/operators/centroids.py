@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.config import CONSUMPTION_FEATURES, MODEL_FEATURES
@@ -29,26 +29,31 @@ def long_values(points: DataFrame, keys: list[str], vector: str) -> DataFrame:
 def group_medians(values: DataFrame, keys: list[str], accuracy: int = 10000) -> DataFrame:
     """Exact median of `v` per `keys` (mean of the two middle values for an even count).
 
-    A percentile sketch brackets the middle rank, whose rank error is at
-    most n / accuracy; only the values inside the bracket are gathered per
-    group (about 6 n / accuracy of them), and the number of values below the
-    bracket places the exact middle rank among them. No group is ever
-    collected whole, however large it is.
+    Equal values are counted first, so a value that most rows share is one
+    row from then on. A percentile sketch brackets the middle rank, whose
+    rank error is at most n / accuracy; running counts over the distinct
+    values inside the bracket, on top of the number of values below it, give
+    the exact middle. Fails if the bracket misses the middle rank.
     """
     eps = 3.0 / accuracy
     stats = values.groupBy(*keys).agg(
         F.count("v").alias("n"),
         F.percentile_approx("v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("q"),
     ).select(*keys, "n", F.get("q", 0).alias("lo"), F.get("q", 1).alias("hi"))
-    tagged = values.join(stats, keys)
-    inside = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
-    picked = tagged.groupBy(*keys).agg(
-        F.first("n").alias("n"), F.count(F.when(F.col("v") < F.col("lo"), 1)).alias("below"),
-        F.sort_array(F.collect_list(F.when(inside, F.col("v")))).alias("c"),
-    )
-    k1 = F.floor((F.col("n") - 1) / 2).cast("int") - F.col("below")
-    k2 = F.floor(F.col("n") / 2).cast("int") - F.col("below")
-    return picked.select(*keys, "n", ((F.get("c", k1) + F.get("c", k2)) / 2.0).alias("median"))
+    counted = values.where(F.col("v").isNotNull()).groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")).join(stats, keys)
+    # Everything below the bracket becomes one row per group before the running counts.
+    start = F.when(F.col("v") >= F.col("lo"), F.col("v"))
+    ranks = counted.where(F.col("v") <= F.col("hi")).groupBy(*keys, "n", start.alias("v")).agg(F.sum("c").alias("c"))
+    upto = F.sum("c").over(Window.partitionBy(*keys).orderBy(F.col("v").asc_nulls_first()))
+    ranks = ranks.select(*keys, "n", "v", upto.alias("upto"), (upto - F.col("c")).alias("before"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("before") <= rank) & (rank < F.col("upto")), F.col("v")))
+
+    middle = (at(F.floor((F.col("n") - 1) / 2)) + at(F.floor(F.col("n") / 2))) / 2.0
+    found = ranks.groupBy(*keys, "n").agg(middle.alias("median"))
+    missed = F.raise_error(F.lit("the percentile sketch missed a middle rank; raise its accuracy")).cast("double")
+    return found.select(*keys, "n", F.coalesce("median", missed).alias("median"))
 
 
 def fit_label_medians(points: DataFrame, label: str, vector: str) -> DataFrame:
@@ -160,18 +165,18 @@ def member_costs(assigned: DataFrame, buckets: int = 64) -> DataFrame:
 
 
 def initial_medoids(points: DataFrame, seeds: MedoidModel, dims: int) -> list[tuple[int, tuple[float, ...]]]:
-    """For each seed vector, the nearest point (ties to the smaller id) with a vector not yet chosen."""
+    """For each seed vector, the nearest point (ties to the smaller id) with a vector not yet chosen.
+
+    There are fewer medoids than seeds only if there are fewer distinct points.
+    """
     chosen: list[tuple[int, tuple[float, ...]]] = []
-    k = len(seeds.vectors)
+    free = points
     for vec in seeds.vectors:
         dist = D.manhattan(D.vector_columns(F.col("vector"), dims), vec)
-        nearest = points.select("id", "vector", dist.alias("d")).orderBy("d", "id").limit(k + 1).collect()
-        taken = {v for _, v in chosen}
-        for row in nearest:
+        for row in free.select("id", "vector", dist.alias("d")).orderBy("d", "id").limit(1).collect():
             vector = tuple(float(x) for x in row["vector"])
-            if vector not in taken:
-                chosen.append((int(row["id"]), vector))
-                break
+            chosen.append((int(row["id"]), vector))
+            free = free.where(F.col("vector") != F.array(*map(F.lit, vector)))
     return sorted(chosen)
 
 
@@ -180,7 +185,7 @@ def initial_medoids(points: DataFrame, seeds: MedoidModel, dims: int) -> list[tu
 MOVE_TOLERANCE = 1e-9
 
 
-def kmedoids(points: DataFrame, seeds: MedoidModel, work_dir: str, max_iter: int = 50) -> DataFrame:
+def kmedoids(points: DataFrame, seeds: MedoidModel, work_dir: str, max_iter: int = 200) -> DataFrame:
     """k-medoids under Manhattan distance by alternating assignment and medoid update.
 
     `points` has (id, vector). The points are written once to `work_dir` so
@@ -189,8 +194,8 @@ def kmedoids(points: DataFrame, seeds: MedoidModel, work_dir: str, max_iter: int
     with the least cost (ties to the smaller id; the current medoid stays
     unless another member is cheaper beyond rounding); the total cost never rises, so the loop reaches a fixed
     point: every medoid is a point, every point is with its nearest medoid,
-    and every medoid has the least cost in its cluster. Returns
-    (installation_id, medoid_id, distance).
+    and every medoid has the least cost in its cluster. Raises if that takes
+    more than `max_iter` passes. Returns (installation_id, medoid_id, distance).
     """
     dims = len(seeds.features)
     path = os.path.join(work_dir, "points")
@@ -213,6 +218,8 @@ def kmedoids(points: DataFrame, seeds: MedoidModel, work_dir: str, max_iter: int
             break
         vectors = pts.where(F.col("id").isin(*new_ids)).select("id", "vector").collect()
         medoids = sorted((int(r["id"]), tuple(float(x) for x in r["vector"])) for r in vectors)
+    else:
+        raise RuntimeError(f"the medoids still moved after {max_iter} passes")
     final = _assign(pts, medoids, dims)
     return final.select(F.col("id").alias("installation_id"), "medoid_id", "distance")
 

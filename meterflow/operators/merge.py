@@ -80,13 +80,8 @@ def append_run(spark: SparkSession, history_path: str, rows: DataFrame, run: int
     so earlier runs are never touched and retrying the same run replaces its
     partition instead of duplicating it.
     """
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (rows.select(F.lit(run).cast("int").alias("run"), *rows.columns)
-         .write.mode("overwrite").partitionBy("run").parquet(history_path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (rows.select(F.lit(run).cast("int").alias("run"), *rows.columns)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(history_path))
 
 
 def read_history(spark: SparkSession, history_path: str, columns: list[str]) -> DataFrame:

@@ -130,11 +130,12 @@ def stage_backlog(spark: SparkSession, root: str) -> DataFrame:
     known = queue.join(docs.distinct(), "installation_id", "left_semi").groupBy("stage").agg(
         F.count(F.lit(1)).alias("known"))
     distinct = queue.groupBy("stage").agg(F.count(F.lit(1)).alias("distinct"))
-    stages = listed.join(distinct, "stage", "left").join(known, "stage", "left")
+    every = spark.range(min(STAGE_QUEUES), max(STAGE_QUEUES) + 1).select(F.col("id").cast("int").alias("stage"))
+    stages = every.join(listed, "stage", "left").join(distinct, "stage", "left").join(known, "stage", "left")
     return stages.select(
-        F.col("stage").cast("int").alias("stage"), F.col("listed").cast("long").alias("listed"),
+        "stage", F.coalesce("listed", F.lit(0)).cast("long").alias("listed"),
         F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct"),
-        F.coalesce("known", F.lit(0)).cast("long").alias("known"), F.col("documents").cast("long").alias("documents"),
+        F.coalesce("known", F.lit(0)).cast("long").alias("known"), F.coalesce("documents", F.lit(0)).cast("long").alias("documents"),
     )
 
 

@@ -75,6 +75,20 @@ def test_group_medians_exact(spark):
         assert got[g] == (vals[(n - 1) // 2] + vals[n // 2]) / 2
 
 
+def test_group_medians_of_mostly_equal_values(spark):
+    data = [(1, 7.0)] * 900 + [(1, float(i)) for i in range(100)] + [(2, 1.0), (2, 4.0)]
+    got = {r["g"]: r["median"] for r in group_medians(spark.createDataFrame(data, "g int, v double"), ["g"]).collect()}
+    assert got == {1: 7.0, 2: 2.5}
+
+
+def test_kmedoids_keeps_its_clusters_among_repeated_points(spark):
+    """Every seed gets a point of its own, although the nearest ones all share a vector already taken."""
+    df = spark.createDataFrame([(i, [0.0]) for i in range(9)] + [(9, [5.0])], "id long, vector array<double>")
+    seeds = MedoidModel("t", ("a",), (1, 2), ((0.0,), (0.5,)))
+    out = {r["installation_id"]: r["medoid_id"] for r in kmedoids(df, seeds, tempfile.mkdtemp(prefix="km-")).collect()}
+    assert out == {i: 0 for i in range(9)} | {9: 9}
+
+
 def test_member_costs_brute_force(spark):
     pts = [(i, [float(i % 5), float(i * 3 % 7)]) for i in range(20)]
     df = spark.createDataFrame([(i, v, i % 2) for i, v in pts], "id long, vector array<double>, medoid_id long")
