@@ -6,6 +6,7 @@ State lives in a folder of versioned Parquet snapshots plus a commit log:
     <state>/v<n>/meters      stage 1 and 2 results by installation
     <state>/v<n>/segments    stage 3 and 4 results by installation
     <state>/v<n>/processed   (stage, installation_id) handled by the stage
+    <state>/v<n>/control     fingerprints of the control documents taken up so far
     <state>/commits          one row per committed version
 
 A stage writes its result snapshots and the advanced queue under a new
@@ -13,7 +14,8 @@ version, then appends one commit row naming them. Readers only follow
 committed versions, so a stage interrupted before its commit is simply run
 again, overwriting the same uncommitted version: results are written before
 the queues move, both queues change in one snapshot, and repeating a stage
-or a finished run changes nothing.
+or a finished run changes nothing. Once all four stages are committed, new or
+changed control documents start another pass over the same tables.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from meterflow.config import CONSUMPTION_FEATURES, STAGE_QUEUES
 from meterflow.operators.consumption import consumption_frame
 from meterflow.operators.correlation import CORRELATION_COLUMNS, correlation_stage
 from meterflow.operators.merge import merge_by_key
-from meterflow.operators.queues import advance_queue, queue_from_control
+from meterflow.operators.queues import advance_queue, queue_from_control_frame
 from meterflow.operators.segments import census_segments, consumption_segments
 from meterflow.session import new_run_dir, path_exists
 from meterflow.sources import tables
@@ -63,6 +65,7 @@ SEGMENTS_SCHEMA = T.StructType(
 )
 
 PROCESSED_SCHEMA = "stage int, installation_id bigint"
+CONTROL_SCHEMA = "fingerprint bigint"
 
 
 @dataclass(frozen=True)
@@ -76,7 +79,7 @@ class Commit:
 
 
 class IncrementalRun:
-    """One incremental pass over the queues of `root`, with its state in `state_dir`."""
+    """Incremental passes over the queues of `root`, with their tables in `state_dir`."""
 
     def __init__(self, spark: SparkSession, root: str, state_dir: str):
         self.spark, self.root, self.state_dir = spark, root, state_dir
@@ -99,8 +102,8 @@ class IncrementalRun:
     def _version_dir(self, version: int, name: str) -> str:
         return os.path.join(self.state_dir, f"v{version}", name)
 
-    def read(self, path: str, schema) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
+    def read(self, path: str | list[str], schema) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*([path] if isinstance(path, str) else path))
 
     def queue(self) -> DataFrame:
         return self.read(self.last_commit().queue, PROCESSED_SCHEMA)
@@ -112,62 +115,90 @@ class IncrementalRun:
         return self.read(self.last_commit().segments, SEGMENTS_SCHEMA)
 
     def processed(self) -> DataFrame:
-        """(stage, installation_id) handled by every stage of this run."""
-        c = self.last_commit()
-        frames = []
-        for v in range(1, c.version + 1):
-            path = self._version_dir(v, "processed")
-            frames.append(self.read(path, PROCESSED_SCHEMA))
-        out = self.spark.createDataFrame([], PROCESSED_SCHEMA)
-        for f in frames:
-            out = out.unionByName(f)
-        return out
+        """(stage, installation_id) handled by every stage of the latest pass."""
+        versions = range(self._pass_start(), self.last_commit().version + 1)
+        return self.read([self._version_dir(v, "processed") for v in versions], PROCESSED_SCHEMA)
+
+    def _pass_start(self) -> int:
+        """Version with which the latest pass started."""
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+        return log.where("stage = 0").agg(F.max("version")).first()[0]
 
     def start(self) -> Commit:
-        """Version 0: the queue table from the control documents and empty result tables."""
-        existing = self.last_commit()
-        if existing is not None:
-            return existing
-        paths = {n: self._version_dir(0, n) for n in ("queue", "meters", "segments", "processed")}
-        queue_from_control(self.spark, self.root).select(
-            F.col("stage").cast("int").alias("stage"), "installation_id").write.mode("overwrite").parquet(paths["queue"])
-        self.spark.createDataFrame([], METERS_SCHEMA).write.mode("overwrite").parquet(paths["meters"])
-        self.spark.createDataFrame([], SEGMENTS_SCHEMA).write.mode("overwrite").parquet(paths["segments"])
+        """Start a pass unless one is under way, and return the newest commit.
+
+        The first pass starts with empty tables. A later one starts when the
+        last is finished and some control documents are new or changed; it
+        adds their ids to the queue and keeps the tables.
+        """
+        last = self.last_commit()
+        if last is not None and last.stage != STAGES[-1]:
+            return last
+        control = tables.stage_control(self.spark, self.root)
+        # Hashes skip nulls, so which columns are null counts too.
+        control = control.withColumn("fingerprint", F.xxhash64(*control.columns, *map(F.isnull, control.columns)))
+        if last is None:
+            version, fresh, waiting = 0, control, self.spark.createDataFrame([], PROCESSED_SCHEMA)
+        else:
+            taken = self.read(self._version_dir(self._pass_start(), "control"), CONTROL_SCHEMA)
+            version, fresh = last.version + 1, control.join(taken, "fingerprint", "left_anti")
+            if fresh.isEmpty():
+                return last
+            waiting = self.read(last.queue, PROCESSED_SCHEMA)
+        paths = {n: self._version_dir(version, n) for n in ("queue", "processed")}
+        queue = queue_from_control_frame(fresh).select(F.col("stage").cast("int").alias("stage"), "installation_id")
+        queue.unionByName(waiting).distinct().write.mode("overwrite").parquet(paths["queue"])
         self.spark.createDataFrame([], PROCESSED_SCHEMA).write.mode("overwrite").parquet(paths["processed"])
-        commit = Commit(0, 0, paths["queue"], paths["meters"], paths["segments"], paths["processed"])
+        seen = control.select("fingerprint") if last is None else taken.unionByName(fresh.select("fingerprint"))
+        seen.distinct().write.mode("overwrite").parquet(self._version_dir(version, "control"))
+        for name, schema in (("meters", METERS_SCHEMA), ("segments", SEGMENTS_SCHEMA)):
+            if last is None:
+                paths[name] = self._version_dir(version, name)
+                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(paths[name])
+            else:
+                paths[name] = getattr(last, name)
+        commit = Commit(version, 0, **paths)
         self._commit(commit)
         return commit
 
     # ------------------------------------------------------------ stages
 
-    def _stage_result(self, stage: int, pending: DataFrame) -> tuple[DataFrame, str]:
-        """(rows to merge, table name) for the pending ids of `stage`."""
+    def _stage_result(self, stage: int, pending: DataFrame | None) -> tuple[DataFrame, str]:
+        """(rows to merge, table name) for the pending ids of `stage`, or for all installations."""
         spark, root = self.spark, self.root
-        docs = tables.meter_docs(spark, root).join(pending, "installation_id", "left_semi")
+
+        def due(table: DataFrame) -> DataFrame:
+            return table if pending is None else table.join(pending, "installation_id", "left_semi")
+
+        if stage == 4:
+            cens = census_segments(due(tables.installations(spark, root)), medoid_model(spark, root, "census"))
+            return cens.select("installation_id", F.col("status").alias("census_status"),
+                               F.col("cluster").alias("census_cluster"),
+                               F.col("distance").alias("census_distance")), "segments"
+        docs = due(tables.meter_docs(spark, root))
         if stage == 1:
             return consumption_frame(docs), "meters"
         window = indicator_window(latest_revisions(tables.indicators(spark, root)))
         correlated = correlation_stage(consumption_frame(docs), window)
         if stage == 2:
             return correlated.select(*METERS_SCHEMA.fieldNames()), "meters"
-        if stage == 3:
-            seg = consumption_segments(correlated, medoid_model(spark, root, "consumption"))
-            return seg.select("installation_id", *CONSUMPTION_FEATURES, F.col("cluster").alias("consumption_cluster"),
-                              F.col("distance").alias("consumption_distance")), "segments"
-        registry = tables.installations(spark, root).join(pending, "installation_id", "left_semi")
-        cens = census_segments(registry, medoid_model(spark, root, "census"))
-        return cens.select("installation_id", F.col("status").alias("census_status"),
-                           F.col("cluster").alias("census_cluster"),
-                           F.col("distance").alias("census_distance")), "segments"
-
-    def run_stage(self, stage: int) -> Commit:
-        """Run one stage for its pending ids and commit the results and the advanced queue."""
+        seg = consumption_segments(correlated, medoid_model(spark, root, "consumption"))
+        return seg.select("installation_id", *CONSUMPTION_FEATURES, F.col("cluster").alias("consumption_cluster"),
+                          F.col("distance").alias("consumption_distance")), "segments"
+
+    def run_stage(self, stage: int, everything: bool = False) -> Commit:
+        """Run one stage and commit the merged results and the advanced queue.
+
+        It handles the installations pending in its queue, or with
+        `everything` all of them. Stage 3 takes the segments of those it
+        handled but that no longer qualify out of the table.
+        """
         last = self.last_commit()
         version = last.version + 1
         queue = self.read(last.queue, PROCESSED_SCHEMA)
         pending = queue.where(F.col("stage") == stage).select("installation_id").distinct()
 
-        result, table = self._stage_result(stage, pending)
+        result, table = self._stage_result(stage, None if everything else pending)
         schema = METERS_SCHEMA if table == "meters" else SEGMENTS_SCHEMA
         batch_path = self._version_dir(version, "batch")
         result.write.mode("overwrite").parquet(batch_path)
@@ -175,6 +206,8 @@ class IncrementalRun:
 
         result_path = self._version_dir(version, table)
         target = self.read(getattr(last, table), schema)
+        if stage == 3:
+            target = target.limit(0) if everything else target.join(pending, "installation_id", "left_anti")
         merge_by_key(target, batch, "installation_id").write.mode("overwrite").parquet(result_path)
 
         processed_path = self._version_dir(version, "processed")
@@ -195,7 +228,7 @@ class IncrementalRun:
         """Run the stages not yet committed, in order; stop after `stop_after` when given."""
         commit = self.start()
         for stage in STAGES:
-            if commit.stage >= stage:
+            if commit.stage >= stage:  # committed before an interruption
                 continue
             commit = self.run_stage(stage)
             if stop_after is not None and stage >= stop_after:
@@ -211,12 +244,8 @@ def incremental_segmentation_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def final_tables(run: IncrementalRun) -> dict[str, DataFrame]:
-    """The final segments, meters (results without the arrays) and queue tables of a run."""
-    return {
-        "segments": run.segments(),
-        "meters": run.meters().select("installation_id", "doc_id", "status", *CORRELATION_COLUMNS),
-        "queue": run.queue(),
-    }
+    """The final segments, meters and queue tables of a run."""
+    return {"segments": run.segments(), "meters": run.meters(), "queue": run.queue()}
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
