@@ -153,13 +153,15 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
         members = work.table(first.groupBy("digest", "size").agg(F.min("id").alias("member"), F.min("prefix_digest").alias("prefix_digest")), "members")
         groups = members.groupBy("prefix_digest", "size").agg(F.min("member").alias("group"))
         in_group = work.table(members.join(groups, ["prefix_digest", "size"]).select("member", "group", "size"), "in-group")
-        heads = in_group.select(F.col("group").alias("id"), "size").distinct()
-        meetings = (first.join(heads, ["id", "size"], "left_semi")
+        heads = in_group.groupBy(F.col("group").alias("id"), "size").agg((F.count("*") > 1).alias("crowd"))
+        meetings = (first.join(heads, ["id", "size"])
                     .select(F.col("id").alias("group"), F.col("size").cast("int").alias("size"), (F.col("rare") / F.col("size")).cast("float").alias("rare"),
-                            F.posexplode("prefix").alias("place", "gram")))
-        # Most n-grams are in one group only, and go before anything more is shuffled.
-        several = meetings.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-        meetings = work.table(meetings.join(several, "gram", "left_semi"), "meetings")
+                            "crowd", F.posexplode("prefix").alias("place", "gram")))
+        # Most n-grams are in one group only, and go before anything more is shuffled. The first one of a group
+        # with several members stays, as they meet there.
+        several = (meetings.groupBy("gram").agg(F.count("*").alias("n"), F.max(F.expr("crowd AND place = 0")).alias("inside"))
+                   .where("n > 1 OR inside").select("gram"))
+        meetings = work.table(meetings.drop("crowd").join(several, "gram", "left_semi"), "meetings")
         # Who can't overlap enough even with the smallest other document of an n-gram needn't be met there.
         typical = F.min(F.struct("rare", "group", "size", "place")).alias("typical")
         popular = meetings.groupBy("gram").agg(F.min("size").alias("least"), typical)

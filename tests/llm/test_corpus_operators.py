@@ -116,6 +116,25 @@ def test_ngram_join_equals_all_pairs(spark):
     assert not ngram_join.similar_documents(df.limit(0)).count()
 
 
+def test_ngram_join_links_members_of_one_prefix_group(spark, monkeypatch):
+    # Triples of which only the last two are similar; without frequent n-grams, some share their whole prefix.
+    monkeypatch.setattr(ngram_join, "frequent_ngrams", lambda sets: np.empty(0, np.int64))
+    rng = random.Random(8)
+    texts = []
+    for i in range(80):
+        first = words(rng, 43, f"t{i}x")
+        second = [*first.split()[:-4], "four", "other", "words", f"here{i}"]
+        texts += [first, " ".join(second), " ".join([*second[:-1], f"there{i}"])]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [{tuple(w[i:i + 4]) for i in range(len(w) - 3)} for w in map(str.split, texts)]
+    expected = {}
+    for i in range(0, len(texts), 3):
+        a, b, c = sets[i:i + 3]
+        assert 100 * len(b & c) >= 85 * len(b | c) and all(100 * len(a & x) < 85 * len(a | x) for x in (b, c))
+        expected |= {i: i, i + 1: i + 1, i + 2: i + 1}
+    assert {r.id: r.component for r in ngram_join.similar_documents(df, n=4, percent=85).collect()} == expected
+
+
 def test_repeated_lines_stay_once(spark):
     rng = random.Random(4)
     long = words(rng, 60)
