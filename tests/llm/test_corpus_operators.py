@@ -151,6 +151,22 @@ def test_repeated_lines_stay_once(spark):
     assert line_dedup.edited(pairs, lines, 90).count() == 1
 
 
+def test_lines_with_changed_words_are_found(spark):
+    rng = random.Random(9)
+    lines, copies = [], []
+    for i in range(300):
+        changed = 1 + i % 3
+        line = words(rng, rng.randrange(15 * changed, 60)).split()
+        copy = list(line)
+        for at in rng.sample(range(len(line)), changed):
+            copy[at] = f"w{rng.randrange(5000)}"
+        lines.append(" ".join(line))
+        copies.append(" ".join(copy))
+    df = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(copies))], "doc_id long, text string")
+    found = {(r.id, r.place): (r.kept_id, r.kept_place) for r in line_dedup.repeated_lines(df).collect()}
+    assert found == {(2, i): (1, i) for i in range(len(lines))}
+
+
 def test_toxicity_on_held_out_labels(spark):
     # Made-up insults, for the test only.
     rng = random.Random(6)
