@@ -167,6 +167,15 @@ def test_lines_with_changed_words_are_found(spark):
     assert found == {(2, i): (1, i) for i in range(len(lines))}
 
 
+def test_long_lines_may_differ_as_much_as_short_ones(spark):
+    rng = random.Random(10)
+    long = words(rng, 3000).split()
+    near = [f"xy{w[2:]}" if i % 15 == 7 else w for i, w in enumerate(long)]
+    far = [f"xy{w[2:]}" if i % 3 else w for i, w in enumerate(long)]
+    df = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate((long, near, far))], "doc_id long, text string")
+    assert [(r.id, r.kept_id) for r in line_dedup.repeated_lines(df).collect()] == [(1, 0)]
+
+
 def test_toxicity_on_held_out_labels(spark):
     # Made-up insults, for the test only.
     rng = random.Random(6)
