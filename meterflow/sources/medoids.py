@@ -17,6 +17,16 @@ from meterflow.config import MODEL_FEATURES
 from meterflow.functions.text import parse_decimal_comma
 from meterflow.sources import tables
 
+# Features by the headings of older wide exports.
+OLDER_HEADINGS = {
+    "mediaConsumos": "mean", "sdConsumos": "std", "medianaConsumos": "median", "maxConsumos": "max",
+    "minConsumos": "min", "unemploymentRateCorr": "unemployment_r", "CPIBase2015Corr": "cpi_r",
+    "exchangeCorr": "exchange_r", "CANT_HOG": "households", "EDAD_15A64": "age_15_64", "HOMBRES": "men",
+    "INDIGENAS": "indigenous", "INMIGRANTES": "immigrants", "MATACEP": "acceptable_materials", "v1_Casa": "house",
+    "v1_Departamento": "apartment", "v3a_Albanyileria": "wall_masonry", "v3a_Hormigon": "wall_concrete",
+    "v3b_Hormigon": "roof_concrete", "v3b_Metal": "roof_metal",
+}
+
 # Upper bound on medoids per model; a larger export is not a segment model.
 MAX_MEDOIDS = 1000
 
@@ -104,20 +114,39 @@ def medoid_model(spark: SparkSession, root: str, model: str) -> MedoidModel:
     return MedoidModel(name=model, features=features, labels=tuple(labels), vectors=tuple(vectors))
 
 
-def read_medoid_csv(spark: SparkSession, path: str, features: tuple[str, ...]) -> DataFrame:
-    """Read a wide medoid export: semicolons, a quoted header, decimal commas.
+def wide_medoids(files: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """`files` with a row per medoid in their text `content`: its line number `cluster` and its `vector`.
 
-    Each data line is one medoid, labelled by its line number from 1. The
-    values are read as text and converted with the decimal comma, because a
-    locale-dependent numeric read would misplace the separator. The whole
-    file is one small text value, so line order is kept exactly.
+    Columns are matched by heading, in any order. Fails on a missing, repeated
+    or unknown heading and on an unreadable value.
     """
-    text = spark.read.text(path, wholetext=True)
-    lines = text.select(F.posexplode(F.split(F.regexp_replace("value", "\r", ""), "\n")).alias("pos", "line"))
-    body = lines.where((F.col("pos") > 0) & (F.trim("line") != ""))
-    fields = F.split("line", ";")
-    return body.select(
-        F.col("pos").cast("int").alias("cluster"),
-        F.array(*[parse_decimal_comma(F.regexp_replace(F.get(fields, i), '"', "")) for i in range(len(features))])
-        .alias("vector"),
-    )
+    def feature(heading):
+        name = F.regexp_replace(F.trim(F.translate(heading, '"', "")), r"^(census|censo)\.", "")
+        known = F.create_map(*[F.lit(x) for pair in OLDER_HEADINGS.items() for x in pair])
+        return F.coalesce(F.try_element_at(known, name), name)
+
+    others = [c for c in files.columns if c != "content"]
+    lines = F.split(F.regexp_replace("content", "\r", ""), "\n")
+    rows = (files.select(*others, F.transform(F.split(F.get(lines, F.lit(0)), ";"), feature).alias("names"),
+                         F.posexplode(lines).alias("cluster", "line"))
+            .where((F.col("cluster") > 0) & (F.trim("line") != ""))
+            .withColumn("fields", F.split("line", ";")))
+    values = [parse_decimal_comma(F.translate(F.get("fields", (F.array_position("names", f) - 1).cast("int")), '"', ""))
+              for f in features]
+    rows = rows.withColumn("vector", F.array(*values))
+    good = ((F.size("names") == len(features)) & (F.size("fields") == len(features))
+            & F.forall("vector", lambda v: v.isNotNull()))
+    problem = F.raise_error(F.concat(F.lit("unreadable, missing or repeated medoid features: "), "line"))
+    return rows.select(*others, "cluster", F.when(good, F.col("vector")).otherwise(problem).alias("vector"))
+
+
+def read_medoid_csv(spark: SparkSession, path: str, features: tuple[str, ...]) -> DataFrame:
+    """Medoids of a wide export file: semicolons, a quoted header, decimal commas; labelled by line number from 1."""
+    return wide_medoids(spark.read.text(path, wholetext=True).withColumnRenamed("value", "content"), features)
+
+
+def load_medoid_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Medoid vectors of every exported file, in each model's feature order."""
+    files = tables.read_table(spark, root, "medoid_exports")
+    parts = [wide_medoids(files.where(F.col("model") == model), features) for model, features in MODEL_FEATURES.items()]
+    return parts[0].unionByName(parts[1])

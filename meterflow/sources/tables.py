@@ -49,6 +49,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("cpi", T.DoubleType()),
         T.StructField("published_at", T.TimestampType()),
     ]),
+    "medoid_exports": T.StructType([
+        T.StructField("file_name", T.StringType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("exported_at", T.TimestampType()),
+        T.StructField("content", T.StringType()),
+    ]),
     "medoids": T.StructType([
         T.StructField("model", T.StringType()),
         T.StructField("line_no", T.IntegerType()),

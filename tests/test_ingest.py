@@ -1,13 +1,14 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterflow.config import CONSUMPTION_FEATURES
 from meterflow.operators.reads import quarantined_reads, write_ingested_reads
 from meterflow.sources import tables
 from meterflow.sources.documents import write_ingested_docs
-from meterflow.sources.medoids import read_medoid_csv
+from meterflow.sources.medoids import load_medoid_exports, load_medoids, read_medoid_csv, wide_medoids
 
 
 def test_documents_split_into_current_history_quarantine(spark, odd):
@@ -45,3 +46,19 @@ def test_wide_medoid_csv(spark):
     assert [r["cluster"] for r in rows] == [1, 2]
     assert rows[0]["vector"] == [1.5, 2.0, 3.0, 4.0, 5.0, -0.5, 0.25, 0.001]
     assert rows[1]["vector"] == [10.0, 20.0, 30.0, 40.0, 50.0, 0.0, 0.0, 0.0]
+
+
+def test_exported_medoids_are_matched_by_heading(spark, sf001):
+    found = load_medoid_exports(spark, sf001).collect()
+    assert len({r["file_name"] for r in found}) == 6
+    for model in ("consumption", "census"):
+        first = min(r["exported_at"] for r in found if r["model"] == model)
+        expected = {r["cluster"]: r["vector"] for r in load_medoids(spark, sf001).collect() if r["model"] == model}
+        assert {r["cluster"]: r["vector"] for r in found if r["model"] == model and r["exported_at"] == first} == expected
+        # A refit moves the medoids a little, so each feature keeps its scale.
+        assert all(abs(a - b) <= 0.5 * abs(a) + 0.3 for r in found if r["model"] == model
+                   for a, b in zip(expected[r["cluster"]], r["vector"]))
+    # Made-up files with an unreadable value, a missing field and a repeated heading.
+    for content in ('"a";"b"\n1,5;x\n', '"a";"b"\n1,5\n', '"a";"a"\n1;2\n'):
+        with pytest.raises(Exception, match="unreadable, missing or repeated"):
+            wide_medoids(spark.createDataFrame([(content,)], "content string"), ("a", "b")).collect()
