@@ -44,8 +44,10 @@ def source_targets(sizes: DataFrame) -> DataFrame:
               .withColumn("capped_before", F.sum("cap").over(by_cap) - F.col("cap"))
               .withColumn("weight_left", F.sum("weight").over(everything) - F.sum("weight").over(by_cap) + F.col("weight"))
               .withColumn("per_weight", (F.sum("source_size").over(everything) - F.col("capped_before")) / F.col("weight_left")))
-    level = F.min(F.when(F.col("per_weight") <= F.col("cap_per_weight"), F.struct("cap_per_weight", "per_weight"))).over(everything)
-    target = F.coalesce(F.least("cap", level["per_weight"] * F.col("weight")), F.col("cap"))
+    # The first that can take its share; among equal caps that is the one with the largest share.
+    fits = F.when(F.col("per_weight") <= F.col("cap_per_weight"), F.struct("cap_per_weight", -F.col("per_weight")))
+    level = -F.min(fits).over(everything)["col2"]
+    target = F.coalesce(F.least("cap", level * F.col("weight")), F.col("cap"))
     return shares.select("source", "source_size", target.alias("target"))
 
 
