@@ -15,6 +15,7 @@ import functools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +57,8 @@ class RankedTokens:
     def __init__(self, path: str):
         with open(path, "rb") as file:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.bytes = {rank: token for token, rank in self.ranks.items()}
+        by_rank = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
         self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self.merges = {}
         for token, rank in self.ranks.items():
@@ -168,6 +170,15 @@ class RankedTokens:
         self.learn(unknown - again)
         return [b"".join(map(self.recent.__getitem__, pieces)) for pieces in split]
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of every row of ids. The tokens of all rows lie behind each other, so only the rows' ends are new."""
+        tokens = self.tokens.take(ids.flatten())
+        if tokens.null_count:
+            raise ValueError("ids without a token")
+        rows = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        ends = np.frombuffer(tokens.buffers()[1], np.int32)[rows] if len(tokens) else np.zeros(len(rows), np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.copy()), tokens.buffers()[2]])
+
 
 @functools.lru_cache(maxsize=1)
 def ranked_tokens(path: str) -> RankedTokens:
@@ -192,11 +203,7 @@ def encode_bytes(df: DataFrame, rank_file: str, text_col: str = "text", ids_col:
 
 def decode_bytes(df: DataFrame, rank_file: str, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
     """`df` with the bytes of the token ids in `bytes_col`; null ids give no bytes, unknown ids fail."""
-    def convert(ids: pa.Array) -> pa.Array:
-        token = ranked_tokens(rank_file).bytes
-        return pa.array([b"".join([token[i] for i in row.as_py() or []]) for row in ids], pa.binary())
-
-    return with_column(df, bytes_col, "binary", ids_col, convert)
+    return with_column(df, bytes_col, "binary", ids_col, lambda ids: ranked_tokens(rank_file).decode(ids))
 
 
 def byte_round_trip(docs: DataFrame, rank_file: str) -> DataFrame:

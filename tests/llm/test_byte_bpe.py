@@ -61,3 +61,12 @@ def test_forgotten_pieces_are_learnt_again(rank_file, library, monkeypatch):
 def test_empty_table(spark, rank_file):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.byte_round_trip(empty, rank_file).collect() == []
+
+
+def test_null_and_unknown_ids(spark, rank_file):
+    rows = spark.createDataFrame([(1, None), (2, []), (3, [64, 65]), (4, [64])], "i int, ids array<int>").coalesce(1)
+    token = byte_bpe.ranked_tokens(rank_file).tokens
+    got = [bytes(r["decoded"]) for r in byte_bpe.decode_bytes(rows, rank_file).orderBy("i").collect()]
+    assert got == [b"", b"", token[64].as_py() + token[65].as_py(), token[64].as_py()]
+    with pytest.raises(Exception, match="out of bounds|without a token"):
+        byte_bpe.decode_bytes(spark.createDataFrame([([10 ** 8],)], "ids array<int>"), rank_file).collect()
