@@ -2,12 +2,12 @@
 
 State lives in a folder of versioned Parquet snapshots plus a commit log:
 
-    <state>/v<n>/queue       (stage, installation_id)
-    <state>/v<n>/meters      stage 1 and 2 results by installation
-    <state>/v<n>/segments    stage 3 and 4 results by installation
-    <state>/v<n>/processed   (stage, installation_id) handled by the stage
-    <state>/v<n>/control     fingerprints of the control documents taken up so far
-    <state>/commits          one row per committed version
+    <state>/v<n>/queue      (stage, installation_id)
+    <state>/v<n>/results    rows the stage computed, one per installation it handled
+    <state>/v<n>/meters     stage 1 and 2 results by installation
+    <state>/v<n>/segments   stage 3 and 4 results by installation
+    <state>/v<n>/control    fingerprints of the control documents taken up so far
+    <state>/commits         one row per committed version
 
 A stage writes its result snapshots and the advanced queue under a new
 version, then appends one commit row naming them. Readers only follow
@@ -16,6 +16,11 @@ again, overwriting the same uncommitted version: results are written before
 the queues move, both queues change in one snapshot, and repeating a stage
 or a finished run changes nothing. Once all four stages are committed, new or
 changed control documents start another pass over the same tables.
+
+A stage reads what the stage before it has just saved for the installations
+that it handed on, and goes back to the documents only for installations
+queued for this stage directly. The first results of a table are the table;
+later ones are merged into it.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ from pyspark.sql import types as T
 from meterflow.config import CONSUMPTION_FEATURES, STAGE_QUEUES
 from meterflow.operators.consumption import consumption_frame
 from meterflow.operators.correlation import CORRELATION_COLUMNS, correlation_stage
-from meterflow.operators.merge import merge_by_key
+from meterflow.operators.merge import check_unique, merge_by_key
 from meterflow.operators.queues import advance_queue, queue_from_control_frame
 from meterflow.operators.segments import census_segments, consumption_segments
 from meterflow.session import new_run_dir, path_exists
@@ -46,7 +51,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("queue", T.StringType()),
     T.StructField("meters", T.StringType()),
     T.StructField("segments", T.StringType()),
-    T.StructField("processed", T.StringType()),
+    T.StructField("results", T.StringType()),
 ])
 
 METERS_SCHEMA = T.StructType(
@@ -64,49 +69,77 @@ SEGMENTS_SCHEMA = T.StructType(
        T.StructField("census_distance", T.DoubleType())]
 )
 
-PROCESSED_SCHEMA = "stage int, installation_id bigint"
+QUEUE_SCHEMA = "stage int, installation_id bigint"
 CONTROL_SCHEMA = "fingerprint bigint"
 
 
 @dataclass(frozen=True)
 class Commit:
+    """A committed version; the paths of tables without rows so far are null."""
+
     version: int
     stage: int
     queue: str
-    meters: str
-    segments: str
-    processed: str
+    meters: str | None
+    segments: str | None
+    results: str | None
+
+
+def padded(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """`rows` with the columns of `schema`, null where they have none."""
+    return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in schema.fields])
 
 
 class IncrementalRun:
-    """Incremental passes over the queues of `root`, with their tables in `state_dir`."""
+    """Incremental passes over the queues of `root`, with their tables in `state_dir`.
+
+    `docs` and `control` stand in for the tables `meter_docs` and
+    `stage_control`, for instance to show them as they were on a date.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, state_dir: str):
+    def __init__(self, spark: SparkSession, root: str, state_dir: str, docs: DataFrame | None = None,
+                 control: DataFrame | None = None):
         self.spark, self.root, self.state_dir = spark, root, state_dir
+        self._docs, self._control = docs, control
         self.commits_path = os.path.join(state_dir, "commits")
 
+    @property
+    def docs(self) -> DataFrame:
+        return tables.meter_docs(self.spark, self.root) if self._docs is None else self._docs
+
+    @property
+    def control(self) -> DataFrame:
+        return tables.stage_control(self.spark, self.root) if self._control is None else self._control
+
     # ------------------------------------------------------------ state
 
-    def last_commit(self) -> Commit | None:
-        """The newest committed version, or None before the run started; read errors propagate."""
+    def commits(self) -> list[Commit]:
+        """The log, oldest first: one entry per stage of every pass. Read errors propagate."""
         if not path_exists(self.spark, self.commits_path):
-            return None
-        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        row = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return Commit(**row[0].asDict()) if row else None
+            return []
+        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).collect()
+        return sorted((Commit(**r.asDict()) for r in rows), key=lambda c: c.version)
 
-    def _commit(self, commit: Commit) -> None:
-        row = self.spark.createDataFrame([tuple(commit.__dict__.values())], COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.commits_path)
+    def last_commit(self) -> Commit | None:
+        """The newest committed version, or None before the run started."""
+        log = self.commits()
+        return log[-1] if log else None
+
+    def _commit(self, commit: Commit) -> Commit:
+        row = self.spark.range(1, numPartitions=1).select(
+            *[F.lit(getattr(commit, f.name)).cast(f.dataType).alias(f.name) for f in COMMIT_SCHEMA.fields])
+        row.write.mode("append").parquet(self.commits_path)
+        return commit
 
     def _version_dir(self, version: int, name: str) -> str:
         return os.path.join(self.state_dir, f"v{version}", name)
 
-    def read(self, path: str | list[str], schema) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*([path] if isinstance(path, str) else path))
+    def read(self, path: str | None, schema) -> DataFrame:
+        return self.spark.createDataFrame([], schema) if path is None else self.spark.read.schema(schema).parquet(path)
 
     def queue(self) -> DataFrame:
-        return self.read(self.last_commit().queue, PROCESSED_SCHEMA)
+        return self.read(self.last_commit().queue, QUEUE_SCHEMA)
 
     def meters(self) -> DataFrame:
         return self.read(self.last_commit().meters, METERS_SCHEMA)
@@ -116,113 +149,127 @@ class IncrementalRun:
 
     def processed(self) -> DataFrame:
         """(stage, installation_id) handled by every stage of the latest pass."""
-        versions = range(self._pass_start(), self.last_commit().version + 1)
-        return self.read([self._version_dir(v, "processed") for v in versions], PROCESSED_SCHEMA)
+        done = self.spark.createDataFrame([], QUEUE_SCHEMA)
+        for commit in reversed(self.commits()):
+            if commit.stage == 0:
+                break
+            done = done.unionByName(self._handled(commit).select(F.lit(commit.stage).alias("stage"), "installation_id"))
+        return done
 
-    def _pass_start(self) -> int:
-        """Version with which the latest pass started."""
-        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        return log.where("stage = 0").agg(F.max("version")).first()[0]
+    def _handled(self, commit: Commit) -> DataFrame:
+        return self.read(commit.results, "installation_id bigint")
 
     def start(self) -> Commit:
         """Start a pass unless one is under way, and return the newest commit.
 
-        The first pass starts with empty tables. A later one starts when the
-        last is finished and some control documents are new or changed; it
-        adds their ids to the queue and keeps the tables.
+        A pass starts when the last is finished and some control documents are
+        new or changed; it adds their ids to the queue and keeps the tables.
         """
-        last = self.last_commit()
+        log = self.commits()
+        last = log[-1] if log else None
         if last is not None and last.stage != STAGES[-1]:
             return last
-        control = tables.stage_control(self.spark, self.root)
         # Hashes skip nulls, so which columns are null counts too.
-        control = control.withColumn("fingerprint", F.xxhash64(*control.columns, *map(F.isnull, control.columns)))
-        if last is None:
-            version, fresh, waiting = 0, control, self.spark.createDataFrame([], PROCESSED_SCHEMA)
-        else:
-            taken = self.read(self._version_dir(self._pass_start(), "control"), CONTROL_SCHEMA)
-            version, fresh = last.version + 1, control.join(taken, "fingerprint", "left_anti")
+        control = self.control
+        columns = control.columns
+        fresh = control.withColumn("fingerprint", F.xxhash64(*columns, *map(F.isnull, columns)))
+        version, waiting, taken = 0, self.read(None, QUEUE_SCHEMA), self.read(None, CONTROL_SCHEMA)
+        if last is not None:
+            begun = max(c.version for c in log if c.stage == 0)
+            taken = self.read(self._version_dir(begun, "control"), CONTROL_SCHEMA)
+            version, fresh = last.version + 1, fresh.join(taken, "fingerprint", "left_anti")
             if fresh.isEmpty():
                 return last
-            waiting = self.read(last.queue, PROCESSED_SCHEMA)
-        paths = {n: self._version_dir(version, n) for n in ("queue", "processed")}
+            waiting = self.read(last.queue, QUEUE_SCHEMA)
+        queue_path = self._version_dir(version, "queue")
         queue = queue_from_control_frame(fresh).select(F.col("stage").cast("int").alias("stage"), "installation_id")
-        queue.unionByName(waiting).distinct().write.mode("overwrite").parquet(paths["queue"])
-        self.spark.createDataFrame([], PROCESSED_SCHEMA).write.mode("overwrite").parquet(paths["processed"])
-        seen = control.select("fingerprint") if last is None else taken.unionByName(fresh.select("fingerprint"))
-        seen.distinct().write.mode("overwrite").parquet(self._version_dir(version, "control"))
-        for name, schema in (("meters", METERS_SCHEMA), ("segments", SEGMENTS_SCHEMA)):
-            if last is None:
-                paths[name] = self._version_dir(version, name)
-                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(paths[name])
-            else:
-                paths[name] = getattr(last, name)
-        commit = Commit(version, 0, **paths)
-        self._commit(commit)
-        return commit
+        queue.unionByName(waiting).distinct().write.mode("overwrite").parquet(queue_path)
+        taken.unionByName(fresh.select("fingerprint")).distinct().write.mode("overwrite").parquet(
+            self._version_dir(version, "control"))
+        return self._commit(Commit(version, 0, queue_path, last and last.meters, last and last.segments, None))
 
     # ------------------------------------------------------------ stages
 
-    def _stage_result(self, stage: int, pending: DataFrame | None) -> tuple[DataFrame, str]:
-        """(rows to merge, table name) for the pending ids of `stage`, or for all installations."""
-        spark, root = self.spark, self.root
-
+    def _stage_result(self, stage: int, last: Commit, pending: DataFrame | None) -> DataFrame:
+        """The rows that `stage` gives for the pending ids, or for all installations."""
         def due(table: DataFrame) -> DataFrame:
             return table if pending is None else table.join(pending, "installation_id", "left_semi")
 
         if stage == 4:
-            cens = census_segments(due(tables.installations(spark, root)), medoid_model(spark, root, "census"))
+            cens = census_segments(due(tables.installations(self.spark, self.root)),
+                                   medoid_model(self.spark, self.root, "census"))
             return cens.select("installation_id", F.col("status").alias("census_status"),
-                               F.col("cluster").alias("census_cluster"),
-                               F.col("distance").alias("census_distance")), "segments"
-        docs = due(tables.meter_docs(spark, root))
+                               F.col("cluster").alias("census_cluster"), F.col("distance").alias("census_distance"))
+        docs = due(self.docs.where(F.col("installation_id").isNotNull()))
         if stage == 1:
-            return consumption_frame(docs), "meters"
-        window = indicator_window(latest_revisions(tables.indicators(spark, root)))
-        correlated = correlation_stage(consumption_frame(docs), window)
+            return consumption_frame(docs)
+
+        saved = None
+        if last.stage == stage - 1 and last.meters is not None:
+            handed = self._handled(last)
+            saved = self.read(last.meters, METERS_SCHEMA).join(handed, "installation_id", "left_semi")
+            docs = docs.join(handed, "installation_id", "left_anti")
+            if docs.isEmpty():
+                docs = None
         if stage == 2:
-            return correlated.select(*METERS_SCHEMA.fieldNames()), "meters"
-        seg = consumption_segments(correlated, medoid_model(spark, root, "consumption"))
+            rows = consumption_frame(docs) if docs is not None else None
+            if saved is not None:
+                saved = saved.drop(*CORRELATION_COLUMNS)
+                rows = saved if rows is None else saved.unionByName(rows)
+            return self._correlated(rows)
+        rows = self._correlated(consumption_frame(docs)) if docs is not None else None
+        if saved is not None:
+            rows = saved if rows is None else saved.unionByName(rows)
+        seg = consumption_segments(rows, medoid_model(self.spark, self.root, "consumption"))
         return seg.select("installation_id", *CONSUMPTION_FEATURES, F.col("cluster").alias("consumption_cluster"),
-                          F.col("distance").alias("consumption_distance")), "segments"
+                          F.col("distance").alias("consumption_distance"))
+
+    def _correlated(self, rows: DataFrame) -> DataFrame:
+        window = indicator_window(latest_revisions(tables.indicators(self.spark, self.root)))
+        return correlation_stage(rows, window)
 
     def run_stage(self, stage: int, everything: bool = False) -> Commit:
-        """Run one stage and commit the merged results and the advanced queue.
+        """Run one stage and commit its results and the advanced queue.
 
         It handles the installations pending in its queue, or with
-        `everything` all of them. Stage 3 takes the segments of those it
-        handled but that no longer qualify out of the table.
+        `everything` all of them. New readings clear an installation's
+        correlations until stage 2 has run. Stage 3 removes those it handled
+        from the segments that had a consumption segment and no longer qualify;
+        census results of others stay.
         """
         last = self.last_commit()
         version = last.version + 1
-        queue = self.read(last.queue, PROCESSED_SCHEMA)
-        pending = queue.where(F.col("stage") == stage).select("installation_id").distinct()
-
-        result, table = self._stage_result(stage, None if everything else pending)
-        schema = METERS_SCHEMA if table == "meters" else SEGMENTS_SCHEMA
-        batch_path = self._version_dir(version, "batch")
-        result.write.mode("overwrite").parquet(batch_path)
-        batch = self.spark.read.parquet(batch_path)
-
-        result_path = self._version_dir(version, table)
-        target = self.read(getattr(last, table), schema)
-        if stage == 3:
-            target = target.limit(0) if everything else target.join(pending, "installation_id", "left_anti")
-        merge_by_key(target, batch, "installation_id").write.mode("overwrite").parquet(result_path)
-
-        processed_path = self._version_dir(version, "processed")
-        batch.select(F.lit(stage).cast("int").alias("stage"), "installation_id").write.mode("overwrite").parquet(
-            processed_path)
-
-        handed = self.read(processed_path, PROCESSED_SCHEMA).select("installation_id")
-        queue_path = self._version_dir(version, "queue")
-        advance_queue(queue, stage, pending, handed).write.mode("overwrite").parquet(queue_path)
+        queue = self.read(last.queue, QUEUE_SCHEMA)
+        pending = queue.where(F.col("stage") == stage).select("installation_id")
+
+        table, schema = ("meters", METERS_SCHEMA) if stage <= 2 else ("segments", SEGMENTS_SCHEMA)
+        results_path = self._version_dir(version, "results")
+        rows = self._stage_result(stage, last, None if everything else pending)
+        padded(rows, schema).write.mode("overwrite").parquet(results_path)
+        results = self.read(results_path, schema)
+
+        paths = {"meters": last.meters, "segments": last.segments}
+        if paths[table] is None:
+            if stage == 4:
+                check_unique(results, "installation_id")
+            paths[table] = results_path
+        else:
+            target = self.read(paths[table], schema)
+            keys = results.select("installation_id")
+            if table == "meters":
+                merged = target.join(keys, "installation_id", "left_anti").unionByName(results)
+            else:
+                if stage == 3:
+                    lost = target.where(F.col("consumption_cluster").isNotNull()).select("installation_id")
+                    lost = lost if everything else lost.join(pending, "installation_id", "left_semi")
+                    target = target.join(lost.join(keys, "installation_id", "left_anti"), "installation_id", "left_anti")
+                merged = merge_by_key(target, results.select(rows.columns), "installation_id", check=stage == 4)
+            paths[table] = self._version_dir(version, table)
+            merged.write.mode("overwrite").parquet(paths[table])
 
-        paths = {"queue": queue_path, "meters": last.meters, "segments": last.segments, "processed": processed_path}
-        paths[table] = result_path
-        commit = Commit(version, stage, **paths)
-        self._commit(commit)
-        return commit
+        queue_path = self._version_dir(version, "queue")
+        advance_queue(queue, stage, pending, results).write.mode("overwrite").parquet(queue_path)
+        return self._commit(Commit(version, stage, queue_path, paths["meters"], paths["segments"], results_path))
 
     def run(self, stop_after: int | None = None) -> Commit:
         """Run the stages not yet committed, in order; stop after `stop_after` when given."""

@@ -9,15 +9,11 @@ tables. Without it, a job starts from empty tables in a fresh folder.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.config import CONSUMPTION_FEATURES
 from meterflow.operators.correlation import CORRELATION_COLUMNS
-from meterflow.operators.merge import write_snapshot
-from meterflow.operators.queues import queue_advance
 from meterflow.plans.incremental import IncrementalRun
 from meterflow.session import new_run_dir
 
@@ -56,6 +52,9 @@ def save_census_segments(spark: SparkSession, root: str, tables_dir: str | None
         F.col("census_distance").alias("distance"))
 
 
-def save_advanced_queue(spark: SparkSession, root: str) -> DataFrame:
-    """The queues after stage 1 handed its work on, written as one snapshot and read back."""
-    return write_snapshot(queue_advance(spark, root), os.path.join(new_run_dir(spark, "queue-advance"), "queue"))
+def save_advanced_queue(spark: SparkSession, root: str, tables_dir: str | None = None) -> DataFrame:
+    """The queues after stage 1 wrote its results for the installations pending there and handed them on."""
+    run = IncrementalRun(spark, root, tables_dir or new_run_dir(spark, "queue-advance"))
+    run.start()
+    run.run_stage(1)
+    return run.queue()
