@@ -71,11 +71,15 @@ class CatchUp:
     def queued_months(self) -> list[dt.date]:
         return [m for m in self.months if path_exists(self.spark, os.path.join(self.control_path, f"month={m}"))]
 
-    def run(self) -> IncrementalRun:
-        """The month queued last, if its pass was cut short, and then all months not queued so far."""
+    def months_due(self) -> list[dt.date]:
+        """The month queued last, whose pass may have been cut short, and all months not queued so far."""
         queued = self.queued_months()
+        return queued[-1:] + [m for m in self.months if m not in queued]
+
+    def run(self) -> IncrementalRun:
+        """Run the months due."""
         run = IncrementalRun(self.spark, self.root, self.state_dir)
-        for month in queued[-1:] + [m for m in self.months if m not in queued]:
+        for month in self.months_due():
             run = self.run_month(month)
         return run
 

@@ -115,10 +115,10 @@ def medoid_model(spark: SparkSession, root: str, model: str) -> MedoidModel:
 
 
 def wide_medoids(files: DataFrame, features: tuple[str, ...]) -> DataFrame:
-    """`files` with a row per medoid in their text `content`: its line number `cluster` and its `vector`.
+    """`files` with a row per medoid in their text `content`: its `vector`, and `cluster`, its place among the medoids from 1.
 
-    Columns are matched by heading, in any order. Fails on a missing, repeated
-    or unknown heading and on an unreadable value.
+    Columns are matched by heading, in any order; empty lines don't count. Fails
+    on a missing, repeated or unknown heading and on an unreadable value.
     """
     def feature(heading):
         name = F.regexp_replace(F.trim(F.translate(heading, '"', "")), r"^(census|censo)\.", "")
@@ -127,10 +127,10 @@ def wide_medoids(files: DataFrame, features: tuple[str, ...]) -> DataFrame:
 
     others = [c for c in files.columns if c != "content"]
     lines = F.split(F.regexp_replace("content", "\r", ""), "\n")
+    medoids = F.filter(F.slice(lines, 2, F.size(lines)), lambda line: F.trim(line) != "")
     rows = (files.select(*others, F.transform(F.split(F.get(lines, F.lit(0)), ";"), feature).alias("names"),
-                         F.posexplode(lines).alias("cluster", "line"))
-            .where((F.col("cluster") > 0) & (F.trim("line") != ""))
-            .withColumn("fields", F.split("line", ";")))
+                         F.posexplode(medoids).alias("before", "line"))
+            .withColumn("cluster", F.col("before") + 1).withColumn("fields", F.split("line", ";")))
     values = [parse_decimal_comma(F.translate(F.get("fields", (F.array_position("names", f) - 1).cast("int")), '"', ""))
               for f in features]
     rows = rows.withColumn("vector", F.array(*values))
@@ -141,7 +141,7 @@ def wide_medoids(files: DataFrame, features: tuple[str, ...]) -> DataFrame:
 
 
 def read_medoid_csv(spark: SparkSession, path: str, features: tuple[str, ...]) -> DataFrame:
-    """Medoids of a wide export file: semicolons, a quoted header, decimal commas; labelled by line number from 1."""
+    """Medoids of a wide export file: semicolons, a quoted header, decimal commas; labelled in their order from 1."""
     return wide_medoids(spark.read.text(path, wholetext=True).withColumnRenamed("value", "content"), features)
 
 
@@ -150,3 +150,17 @@ def load_medoid_exports(spark: SparkSession, root: str) -> DataFrame:
     files = tables.read_table(spark, root, "medoid_exports")
     parts = [wide_medoids(files.where(F.col("model") == model), features) for model, features in MODEL_FEATURES.items()]
     return parts[0].unionByName(parts[1])
+
+
+def newest_exported_model(spark: SparkSession, root: str, model: str) -> MedoidModel:
+    """The latest exported file of a model (ties to the greatest file name) as constants; fails when it has none."""
+    files = tables.read_table(spark, root, "medoid_exports").where(F.col("model") == model)
+    newest = files.orderBy(F.desc("exported_at"), F.desc("file_name")).limit(1)
+    features = MODEL_FEATURES[model]
+    rows = wide_medoids(newest, features).select("cluster", "vector").limit(MAX_MEDOIDS + 1).collect()
+    if not rows:
+        raise InvalidMedoids(f"no exported medoids for model {model}")
+    if len(rows) > MAX_MEDOIDS:
+        raise InvalidMedoids(f"model {model} has more than {MAX_MEDOIDS} medoids")
+    rows.sort(key=lambda r: r["cluster"])
+    return MedoidModel(model, features, tuple(r["cluster"] for r in rows), tuple(tuple(r["vector"]) for r in rows))

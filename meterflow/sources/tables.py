@@ -55,6 +55,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("exported_at", T.TimestampType()),
         T.StructField("content", T.StringType()),
     ]),
+    "segment_history": T.StructType([
+        T.StructField("run", T.IntegerType()),
+        T.StructField("installation_id", T.LongType()),
+        T.StructField("consumption_cluster", T.IntegerType()),
+        T.StructField("census_cluster", T.IntegerType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]),
     "medoids": T.StructType([
         T.StructField("model", T.StringType()),
         T.StructField("line_no", T.IntegerType()),
@@ -110,3 +117,7 @@ def medoids(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_control(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stage_control")
+
+
+def segment_history(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "segment_history")

@@ -10,7 +10,7 @@ import pytest
 
 import meterflow
 
-TABLES = ("meter_docs", "meter_reads", "installations", "indicators", "medoids", "stage_control")
+TABLES = ("meter_docs", "meter_reads", "installations", "indicators", "medoids", "stage_control", "segment_history")
 
 
 def sql_files():
