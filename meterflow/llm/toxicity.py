@@ -90,39 +90,56 @@ def telling_terms(examples: DataFrame, most_terms: int, least_information: float
 
 
 class BlockMaxIndex:
-    """Inverted index of unit vectors with the largest weight of each term in each block of examples."""
+    """Inverted index of unit vectors, in blocks, with the largest weight of each term in each block.
+
+    A block has a row of weights for each term that occurs in it, one column per
+    example, so that it is scored in one product however alike its examples are.
+    """
 
     def __init__(self, vectors: list[dict[int, float]], terms: int):
-        self.blocks = -(-len(vectors) // BLOCK)
-        self.size = len(vectors)
+        self.size, self.blocks = len(vectors), -(-len(vectors) // BLOCK)
         self.maxima = np.zeros((terms, self.blocks))
-        postings: list[list[tuple[int, float]]] = [[] for _ in range(terms)]
-        for i, vector in enumerate(vectors):
-            for term, weight in vector.items():
-                postings[term].append((i, weight))
-                self.maxima[term, i // BLOCK] = max(self.maxima[term, i // BLOCK], weight)
-        self.examples = [np.array([i for i, _ in p], dtype=np.int64) for p in postings]
-        self.weights = [np.array([w for _, w in p]) for p in postings]
-        self.starts = [np.searchsorted(e, np.arange(self.blocks + 1) * BLOCK) for e in self.examples]
+        # Row of each term in each block; the first row is that of all terms that don't occur.
+        self.rows = np.zeros((self.blocks, terms), dtype=np.int32)
+        self.weights = []
+        for block in range(self.blocks):
+            examples = vectors[block * BLOCK:(block + 1) * BLOCK]
+            present = sorted(set().union(*examples))
+            self.rows[block, present] = np.arange(1, len(present) + 1)
+            weights = np.zeros((len(present) + 1, len(examples)))
+            for i, vector in enumerate(examples):
+                weights[self.rows[block, list(vector)], i] = list(vector.values())
+            self.maxima[present, block] = weights[1:].max(axis=1)
+            self.weights.append(weights)
 
     def nearest(self, query: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
         """The `k` examples with the largest cosine above 0, ties to the earlier one, and their cosines."""
         terms = np.fromiter(query, dtype=np.int64, count=len(query))
         weights = np.fromiter(query.values(), dtype=np.float64, count=len(query))
         bounds = weights @ self.maxima[terms]
-        ids, scores = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(ids) == k and bounds[block] < scores[-1] - 1e-9:
+        ids, scores, found, enough = [], [], 0, 0.0
+        for block in np.argsort(-bounds, kind="stable").tolist():
+            if bounds[block] <= 0 or bounds[block] < enough - 1e-9:
                 break
-            found = np.zeros(BLOCK)
-            for term, weight in query.items():
-                a, b = self.starts[term][block:block + 2]
-                found[self.examples[term][a:b] - block * BLOCK] += weight * self.weights[term][a:b]
-            hits = np.flatnonzero(found)
-            ids, scores = np.concatenate([ids, hits + block * BLOCK]), np.concatenate([scores, found[hits]])
-            order = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[order], scores[order]
-        return ids, scores
+            cosines = weights @ self.weights[block][self.rows[block, terms]]
+            hits = np.flatnonzero(cosines > max(0.0, enough - 1e-9))
+            if not len(hits):
+                continue
+            ids.append(hits + block * BLOCK)
+            scores.append(cosines[hits])
+            found += len(hits)
+            if found >= k:
+                ids, scores = [np.concatenate(ids)], [np.concatenate(scores)]
+                if found > k:
+                    # Products of equal vectors may differ in the last digits.
+                    order = np.lexsort((ids[0], -scores[0].round(12)))[:k]
+                    ids, scores, found = [ids[0][order]], [scores[0][order]], k
+                enough = scores[0].min()
+        if not ids:
+            return np.empty(0, np.int64), np.empty(0)
+        ids, scores = np.concatenate(ids), np.concatenate(scores)
+        order = np.lexsort((ids, -scores.round(12)))
+        return ids[order], scores[order]
 
 
 class ToxicityModel:
