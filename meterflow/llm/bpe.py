@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,8 +172,10 @@ class Vocabulary:
         self.merges = Merges(merges)
         self.ranks = {(a, b): (rank, ab) for rank, (a, b, ab) in enumerate(merges)}
         special = set(self.added.values())
-        self.bytes = {i: bytes(to_byte[c] for c in token) for token, i in ids.items() if i not in special}
-        self.bytes |= {i: token.encode() for token, i in self.added.items()}
+        as_bytes = {i: bytes(to_byte[c] for c in token) for token, i in ids.items() if i not in special}
+        as_bytes |= {i: token.encode() for token, i in self.added.items()}
+        # The last one stands for all unknown ids.
+        self.tokens = pa.array([as_bytes.get(i, b"") for i in range(max(as_bytes) + 2)], pa.binary())
         # Stretches used since the last clearing, and those used before it.
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
@@ -221,9 +224,19 @@ class Vocabulary:
         self.known |= {stretch: b"".join([merged[p] for p in pieces]) for stretch, pieces in new.items()}
         return [b"".join(map(self.known.__getitem__, text)) for text in texts]
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of the ids; bytes that form no character become U+FFFD, unknown ids nothing."""
-        return b"".join([self.bytes.get(i, b"") for i in ids]).decode("utf-8", "replace")
+    def forget(self) -> None:
+        """Give the memory of the stretches back."""
+        self.known, self.earlier = {}, {}
+
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """Text of each row of ids; bytes that form no character become U+FFFD, unknown ids nothing."""
+        flat = ids.flatten().to_numpy(zero_copy_only=False)
+        known = np.where((flat >= 0) & (flat < len(self.tokens) - 1), flat, len(self.tokens) - 1)
+        tokens = self.tokens.take(pa.array(known))
+        ends = np.frombuffer(tokens.buffers()[1], np.int32) if len(tokens) else np.zeros(1, np.int32)
+        ends = ends[np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])].tolist()
+        data = tokens.buffers()[2] or b""
+        return [str(data[a:b], "utf-8", "replace") for a, b in zip(ends, ends[1:])]
 
 
 @functools.lru_cache(maxsize=1)
@@ -244,8 +257,11 @@ def in_portions(texts: pa.Array) -> Iterator[list[str]]:
     yield portion
 
 
-def with_column(df: DataFrame, name: str, kind: str, source: str, convert) -> DataFrame:
-    """`df` with column `name`, made from each Arrow batch's column `source` in Python; replaces one of that name."""
+def with_column(df: DataFrame, name: str, kind: str, source: str, convert, finish=lambda: None) -> DataFrame:
+    """`df` with column `name`, made from each Arrow batch's column `source` in Python; replaces one of that name.
+
+    `finish` is called at the end of each task; the Python worker lives on for others.
+    """
     kept = [f for f in df.schema.fields if f.name != name]
     schema = ", ".join([f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept] + [f"`{name}` {kind}"])
 
@@ -254,6 +270,7 @@ def with_column(df: DataFrame, name: str, kind: str, source: str, convert) -> Da
             made = convert(batch.column(batch.schema.get_field_index(source)))
             columns = [batch.column(batch.schema.get_field_index(f.name)) for f in kept]
             yield pa.RecordBatch.from_arrays([*columns, made], names=[f.name for f in kept] + [name])
+        finish()
 
     return df.mapInArrow(run, schema)
 
@@ -272,13 +289,13 @@ def encode_texts(df: DataFrame, tokenizer: str, text_col: str = "text", ids_col:
         values = pa.array(np.frombuffer(b"".join(encoded), dtype=np.int32))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
-    return with_column(df, ids_col, "array<int>", text_col, convert)
+    return with_column(df, ids_col, "array<int>", text_col, convert, lambda: vocabulary(tokenizer).forget())
 
 
 def decode_ids(df: DataFrame, tokenizer: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """`df` with the text of the token ids in `text_col`; null ids give an empty text."""
     def convert(ids: pa.Array) -> pa.Array:
-        return pa.array([vocabulary(tokenizer).decode(row.as_py() or []) for row in ids], pa.string())
+        return pa.array(vocabulary(tokenizer).decode(ids), pa.string())
 
     return with_column(df, text_col, "string", ids_col, convert)
 
