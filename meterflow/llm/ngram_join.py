@@ -29,6 +29,8 @@ from meterflow.llm.words import WordHashes, ngrams
 
 #: N-grams known as frequent when ordering, at most. Any order gives the same links; a better one gives fewer candidates.
 FREQUENT = 1 << 17
+#: Rows of an Arrow batch of n-gram sets, which take some kilobytes each.
+BATCH_ROWS = 4000
 #: Bits of the filter that finds the documents to verify in the table of sets.
 FILTER_BITS = 1 << 25
 
@@ -145,7 +147,7 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     document, linked by any of its texts. Other columns are ignored, and an
     empty table gives no rows.
     """
-    with Workspace(df.sparkSession, "ngram-join") as work:
+    with Workspace(df.sparkSession, "ngram-join", BATCH_ROWS) as work:
         sets = work.table(ngram_sets(df, id_col, text_col, n), "sets")
         first = work.table(prefixes(sets, frequent_ngrams(sets), percent), "prefixes")
 

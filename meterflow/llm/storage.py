@@ -21,17 +21,24 @@ class Workspace:
     A table written here is read back instead of being recomputed, so a lost
     executor costs only the tasks it was running. Leaving the `with` block
     removes the folder, which this run made; what outlives it must be saved
-    with `keep` first.
+    with `keep` first. Inside the block, Arrow batches have at most `batch_rows`
+    rows, if given, for rows that are large.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
-        self.spark = spark
+    BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def __init__(self, spark: SparkSession, name: str, batch_rows: int | None = None):
+        self.spark, self.batch_rows = spark, batch_rows
         self.path = new_run_dir(spark, name)
 
     def __enter__(self) -> Workspace:
+        self.rows_before = self.spark.conf.get(self.BATCH_ROWS)
+        if self.batch_rows:
+            self.spark.conf.set(self.BATCH_ROWS, str(min(self.batch_rows, int(self.rows_before) or self.batch_rows)))
         return self
 
     def __exit__(self, *exc) -> None:
+        self.spark.conf.set(self.BATCH_ROWS, self.rows_before)
         jvm = self.spark.sparkContext._jvm
         folder = jvm.org.apache.hadoop.fs.Path(self.path)
         folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
