@@ -262,3 +262,10 @@ def test_pipeline_keeps_columns_until_the_last_stage(spark, sf001):
     kept = checkpointed(corpus_pipeline.drop_toxic(spark, docs, sf001))
     assert kept.columns == docs.columns and 0.8 * docs.count() < kept.count() < docs.count()
     assert not re.search("removed", " ".join(corpus_pipeline.drop_repeated_lines(spark, kept.limit(50), sf001).columns))
+
+
+def test_line_removal_leaves_a_column_of_the_same_name_alone(spark):
+    line = "the same line of several words again"
+    docs = spark.createDataFrame([(1, line, "mine"), (2, line + "\nown", "too")], "doc_id long, text string, removed string")
+    got = sorted(tuple(r) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect())
+    assert got == [(1, line, "mine"), (2, "own", "too")]
