@@ -279,10 +279,10 @@ def _whole():
 
 
 def preview_rows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """The k stage-1 rows with the smallest installation_id (a top-k, not a sort of everything)."""
-    stage = consumption_job(spark, root)
+    """The k stage-1 rows with the smallest installation_id, chosen before any series is filled."""
+    first = _current_readings(spark, root).orderBy("installation_id").limit(k)
     n = F.when(F.col("consumption").isNotNull(), F.size("consumption")).cast("int")
-    return stage.select("installation_id", "status", n.alias("n_consumption")).orderBy("installation_id").limit(k)
+    return consumption_stage(first).select("installation_id", "status", n.alias("n_consumption"))
 
 
 def duplicate_doc_report(spark: SparkSession, root: str) -> DataFrame:
