@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meterflow.functions import series as S
-from meterflow.operators.consumption import consumption_job, consumption_stage
+from meterflow.operators.consumption import approx_profile_median, consumption_job, consumption_stage
 from meterflow.sources import tables
 
 import brute
@@ -117,3 +117,9 @@ def test_first_difference_law(spark):
     rows = {r["id"]: r["d"] for r in df.select("id", S.first_difference("f").alias("d")).collect()}
     assert rows[1] == []
     assert sum(rows[2]) == 8 - 3
+
+
+def test_approximate_profile_fills_each_series_once(spark, sf001):
+    plan = approx_profile_median(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "rint" in line.lower()]
