@@ -176,6 +176,28 @@ def test_long_lines_may_differ_as_much_as_short_ones(spark):
     assert [(r.id, r.kept_id) for r in line_dedup.repeated_lines(df).collect()] == [(1, 0)]
 
 
+def test_many_versions_of_a_line_make_no_table_of_pairs(spark, monkeypatch):
+    rng = random.Random(12)
+    base, versions = words(rng, 40).split(), []
+    for _ in range(150):
+        version = list(base)
+        for at in rng.sample(range(2, 40), 10):
+            version[at] = f"w{rng.randrange(5000)}"
+        versions.append(" ".join(["internationalisation", "electroencephalograms", *version]))
+    near = versions[40].replace(versions[40].split()[20], "w1")
+    rows, table = [], line_dedup.Workspace.table
+
+    def counted(self, df, name):
+        written = table(self, df, name)
+        rows.append(written.count())
+        return written
+
+    monkeypatch.setattr(line_dedup.Workspace, "table", counted)
+    df = spark.createDataFrame(list(enumerate([*versions, near])), "doc_id long, text string")
+    assert [(r.id, r.kept_id) for r in line_dedup.repeated_lines(df).collect()] == [(150, 40)]
+    assert max(rows) <= 10 * 151
+
+
 def test_toxicity_on_held_out_labels(spark):
     # Made-up insults, for the test only.
     rng = random.Random(6)
