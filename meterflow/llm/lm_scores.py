@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.storage import Workspace, blocks_for, corpus_table
-from meterflow.llm.words import WordHashes, ngrams
+from meterflow.llm.words import ngrams, word_hashes
 
 #: Words in a block (a longer text is a block by itself), and distinct n-grams in a partition of the count tables.
 WORDS_PER_BLOCK, GRAMS_PER_TABLE = 1 << 20, 1 << 21
@@ -28,7 +28,7 @@ BACKOFF = 0.4
 def packed(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Blocks of documents: their ids and lengths, and their words as places in the block's list of word hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, number, size = WordHashes(), 0, 0
+        number, size = 0, 0
         ids: list = []
         texts: list[np.ndarray] = []
 
@@ -43,7 +43,7 @@ def packed(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
         for batch in batches:
             for doc, text in zip(*batch.columns):
                 ids.append(doc.as_py())
-                texts.append(hashes.of(text.as_py()))
+                texts.append(word_hashes(text.as_py()))
                 size += len(texts[-1])
                 if size >= WORDS_PER_BLOCK:
                     yield block()

@@ -15,7 +15,7 @@ is missed, while the pairs inside a component needn't all be formed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,25 +25,26 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.components import connected_components
 from meterflow.llm.storage import Workspace, corpus_table, small_side
-from meterflow.llm.words import WordHashes, ngrams
+from meterflow.llm.words import distinct, ngrams, word_hashes
 
 #: N-grams known as frequent when ordering, at most. Any order gives the same links; a better one gives fewer candidates.
 FREQUENT = 1 << 17
 #: Rows of an Arrow batch of n-gram sets, which take some kilobytes each.
 BATCH_ROWS = 4000
-#: Bits of the filter that finds the documents to verify in the table of sets.
+#: Bits of the filter that finds the documents to verify.
 FILTER_BITS = 1 << 25
+#: A text's id, number of distinct n-grams, and their sorted hashes (64-bit integers in bytes) with a digest of them.
+SETS = "id long, size long, digest binary, grams binary"
 
 
-def ngram_sets(df: DataFrame, id_col: str, text_col: str, n: int) -> DataFrame:
-    """`id`, `size`, `digest` and the sorted distinct n-gram hashes (`grams`, 64-bit integers in bytes) of each text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+def sets_of(n: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from batches of ids and texts to `SETS`."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, sets = [], [], []
             for text in batch.column(1):
-                words = hashes.of(text.as_py())
-                grams = np.unique(ngrams(words, min(n, max(1, len(words)))))
+                words = word_hashes(text.as_py())
+                grams = distinct(ngrams(words, min(n, max(1, len(words)))))
                 sizes.append(len(grams))
                 sets.append(grams.tobytes())
                 digests.append(xxhash.xxh3_128_digest(sets[-1]))
@@ -51,8 +52,7 @@ def ngram_sets(df: DataFrame, id_col: str, text_col: str, n: int) -> DataFrame:
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sets, pa.binary())],
                 names=["id", "size", "digest", "grams"])
 
-    return df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "id long, size long, digest binary, grams binary")
+    return run
 
 
 def frequent_ngrams(sets: DataFrame) -> np.ndarray:
@@ -68,13 +68,13 @@ def frequent_ngrams(sets: DataFrame) -> np.ndarray:
     return top["gram"].to_numpy(dtype=np.int64)[::-1]
 
 
-def prefixes(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
-    """`id`, `size`, `digest`, `rare` (n-grams not known as frequent), `prefix` (the first n-grams in the global order) and its digest."""
+def prefixes(texts: DataFrame, n: int, frequent: np.ndarray, percent: int) -> DataFrame:
+    """For each text `id`, `size`, `digest`, `rare` (n-grams not known as frequent), `prefix` (the first n-grams in the global order) and its digest."""
     by_value = np.argsort(frequent)
     values = frequent[by_value]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sets_of(n)(batches):
             rare, firsts, prefix_digests = [], [], []
             for raw in batch.column(3):
                 grams = np.frombuffer(raw.as_buffer(), np.int64)
@@ -91,35 +91,35 @@ def prefixes(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(rare, pa.int64()), prefix, pa.array(prefix_digests, pa.binary())],
                                              names=["id", "size", "digest", "rare", "prefix", "prefix_digest"])
 
-    return sets.where("size > 0 AND id IS NOT NULL").select("id", "size", "digest", "grams").mapInArrow(
+    return texts.mapInArrow(
         run, "id long, size long, digest binary, rare long, prefix array<long>, prefix_digest binary")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (`a`, `b`) of ids whose sets are similar enough."""
-    # A bitmap of bounded size tells which sets are needed, so that only those are shuffled.
+def verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (`a`, `b`) of ids whose texts have sets of n-grams that are similar enough."""
+    # A bitmap of bounded size tells which texts are needed, so that only their sets are made and shuffled.
     place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     words = (pairs.select(F.explode(F.array("a", "b")).alias("id"))
              .select(F.floor(place / 64).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")).alias("bit"))
              .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
     bitmap = np.zeros(FILTER_BITS // 64, dtype=np.int64)
     bitmap[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
-    bitmap = sets.sparkSession.sparkContext.broadcast(bitmap)
+    bitmap = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.column(0).to_numpy()
-            yield batch.select([1, 2]).filter(pa.array(bitmap.value[at >> 6] >> (at & 63) & 1 == 1))
+            yield from sets_of(n)([batch.select([1, 2]).filter(pa.array(bitmap.value[at >> 6] >> (at & 63) & 1 == 1))])
 
-    needed = (sets.where("size > 0 AND id IS NOT NULL").select(place.alias("place"), "id", "grams")
-              .mapInArrow(pick, "id long, grams binary"))
+    needed = (texts.where("id IS NOT NULL").select(place.alias("place"), "id", "text")
+              .mapInArrow(pick, SETS).where("size > 0").select("id", "grams"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
                 x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
-                union = len(np.union1d(x, y))
+                union = len(distinct(np.concatenate([x, y])))
                 keep.append(100 * (len(x) + len(y) - union) >= percent * union)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
@@ -145,11 +145,14 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     of them. Null and empty texts have size 0 and link with nothing. Rows with
     a null id are returned without a component. Rows sharing an id are one
     document, linked by any of its texts. Other columns are ignored, and an
-    empty table gives no rows.
+    empty table gives no rows. `df` is read several times.
     """
     with Workspace(df.sparkSession, "ngram-join", BATCH_ROWS) as work:
-        sets = work.table(ngram_sets(df, id_col, text_col, n), "sets")
-        first = work.table(prefixes(sets, frequent_ngrams(sets), percent), "prefixes")
+        # The sets take more room than the texts, so they are made again where they are needed and never written.
+        texts = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+        frequent = frequent_ngrams(texts.mapInArrow(sets_of(n), SETS))
+        numbered = work.table(prefixes(texts, n, frequent, percent), "prefixes")
+        first = numbered.where("size > 0 AND id IS NOT NULL")
 
         # Equal sets are one member, and members with equal prefix and size one group, each named by its smallest id.
         members = work.table(first.groupBy("digest", "size").agg(F.min("id").alias("member"), F.min("prefix_digest").alias("prefix_digest")), "members")
@@ -177,7 +180,7 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
         with_head = in_group.where("member != group").select(F.col("member").alias("a"), F.col("group").alias("b"))
         tried = work.table(with_typical.unionByName(with_head)
                            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "tried")
-        links = work.table(verified(tried, sets, percent), "links")
+        links = work.table(verified(tried, texts, n, percent), "links")
         found = connected_components(links)
 
         # Members of different components that meet in an n-gram are still to be compared.
@@ -193,12 +196,11 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        & enough(F.col("size"), F.col("place"), F.col("other_size"), F.col("other_place"), percent))
                 .select(F.col("member").alias("a"), F.col("other_member").alias("b")).distinct()
                 .join(tried, ["a", "b"], "left_anti"))
-        more = work.table(verified(work.table(rest, "rest"), sets, percent), "more-links")
+        more = work.table(verified(work.table(rest, "rest"), texts, n, percent), "more-links")
 
         found = connected_components(links.unionByName(more))
         named = (members.join(found, F.col("member") == F.col("node"), "left")
                  .select("digest", "size", F.coalesce("component", "member").alias("component")))
-        numbered = sets.select("id", "size", "digest")
         return work.keep(numbered.where("size > 0 AND id IS NOT NULL").join(named, ["digest", "size"]).select("id", "size", "component")
                          .unionByName(numbered.where("size = 0 OR id IS NULL").select("id", "size", F.col("id").alias("component"))))
 

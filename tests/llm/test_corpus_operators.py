@@ -5,6 +5,7 @@ import hashlib
 import math
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ import corpus_pipeline
 from meterflow.llm import (bpe, components, hash_forest, line_dedup, lm_scores, ngram_join, personal_data, source_mix,
                            top_k_search, toxicity, warc)
 from meterflow.llm.storage import checkpointed
+from meterflow.llm.words import word_hashes
 
 DOC = "doc_id long, text string, source string, row string, removed string"
 
@@ -116,6 +118,32 @@ def test_ngram_join_equals_all_pairs(spark):
     assert not ngram_join.similar_documents(df.limit(0)).count()
 
 
+def test_words_of_a_text_are_hashed_alike_wherever_they_stand():
+    rng = random.Random(5)
+    texts = ["", None, " \t\n", "a", " A  b\r\n", "é É\x1c", f"{'x' * 70} y {'X' * 70}", f"{'x' * 64}{'y' * 6} {'y' * 6}", *[words(rng, 300) for _ in range(20)]]
+    seen = {}
+    for text in texts:
+        expected, found = (text or "").encode().lower().split(), word_hashes(text).tolist()
+        assert len(found) == len(expected) and all(seen.setdefault(w, h) == h for w, h in zip(expected, found))
+    assert len(set(seen.values())) == len(seen)
+
+
+def test_ngram_join_writes_less_than_its_texts(spark, monkeypatch):
+    rng, sizes = random.Random(6), {}
+    table = ngram_join.Workspace.table
+
+    def measured(self, df, name):
+        written = table(self, df, name)
+        sizes[name] = sum(f.stat().st_size for f in Path(self.path.removeprefix("file:"), name).glob("*.parquet"))
+        return written
+
+    monkeypatch.setattr(ngram_join.Workspace, "table", measured)
+    texts = [words(rng, 2000) for _ in range(100)]
+    df = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "doc_id long, text string")
+    assert {r.id for r in ngram_join.similar_documents(df).collect() if r.component != r.id} == {100}
+    assert 0 < sum(sizes.values()) < sum(map(len, texts))
+
+
 def test_ngram_join_links_members_of_one_prefix_group(spark, monkeypatch):
     # Triples of which only the last two are similar; without frequent n-grams, some share their whole prefix.
     monkeypatch.setattr(ngram_join, "frequent_ngrams", lambda sets: np.empty(0, np.int64))
