@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meterflow.config import CONSUMPTION_FEATURES, MODEL_FEATURES
 from meterflow.functions import distance as D
 from meterflow.operators.correlation import correlation_frame
+from meterflow.operators.medoid_fit import fit_medoids
 from meterflow.operators.segments import CENSUS_COLUMNS, census_checked, complete_features, consumption_segments
 from meterflow.session import new_run_dir
 from meterflow.sources import tables
@@ -180,11 +181,6 @@ def initial_medoids(points: DataFrame, seeds: MedoidModel, dims: int) -> list[tu
     return sorted(chosen)
 
 
-# Relative cost improvement below which a medoid stays put: equal costs
-# summed in a different order differ only by rounding.
-MOVE_TOLERANCE = 1e-9
-
-
 def kmedoids(points: DataFrame, seeds: MedoidModel, work_dir: str, max_iter: int = 200) -> DataFrame:
     """k-medoids under Manhattan distance by alternating assignment and medoid update.
 
@@ -202,24 +198,7 @@ def kmedoids(points: DataFrame, seeds: MedoidModel, work_dir: str, max_iter: int
     points.select("id", "vector").write.mode("overwrite").parquet(path)
     pts = points.sparkSession.read.parquet(path)
     medoids = initial_medoids(pts, seeds, dims)
-    for _ in range(max_iter):
-        assigned = _assign(pts, medoids, dims)
-        costs = member_costs(assigned)
-        is_current = F.col("id") == F.col("medoid_id")
-        per_cluster = costs.groupBy("medoid_id").agg(
-            F.min(F.struct("cost", "id")).alias("best"), F.max(F.when(is_current, F.col("cost"))).alias("current"))
-        moves = per_cluster.select(
-            "medoid_id",
-            F.when(F.col("best.cost") < F.col("current") - MOVE_TOLERANCE * F.greatest(F.lit(1.0), F.abs("current")),
-                   F.col("best.id")).otherwise(F.col("medoid_id")).alias("next_id"),
-        ).collect()
-        new_ids = sorted(int(r["next_id"]) for r in moves)
-        if set(new_ids) == {m for m, _ in medoids}:
-            break
-        vectors = pts.where(F.col("id").isin(*new_ids)).select("id", "vector").collect()
-        medoids = sorted((int(r["id"]), tuple(float(x) for x in r["vector"])) for r in vectors)
-    else:
-        raise RuntimeError(f"the medoids still moved after {max_iter} passes")
+    medoids = fit_medoids(pts, {0: medoids}, max_iter)[0]
     final = _assign(pts, medoids, dims)
     return final.select(F.col("id").alias("installation_id"), "medoid_id", "distance")
 

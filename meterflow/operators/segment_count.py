@@ -1,7 +1,7 @@
 """How many consumption segments to keep: k-medoids for several counts, fitted side by side.
 
 All counts share every pass over the points, so fitting seven models takes as
-many jobs as the slowest of them. How well a count separates the installations
+many passes as the slowest of them. How well a count separates the installations
 is judged by each point's distances to its nearest and second-nearest medoid,
 which needs no pairs of points.
 """
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions import distance as D
-from meterflow.operators.centroids import MOVE_TOLERANCE, consumption_points, member_costs
+from meterflow.operators.centroids import consumption_points
+from meterflow.operators.medoid_fit import Medoids, fit_medoids
 from meterflow.session import new_run_dir
 from meterflow.sources.medoids import MedoidModel
 
@@ -22,8 +23,6 @@ SEGMENT_COUNTS = range(2, 9)
 # A new seed lies farther from the others than this share of the points, but is no outlier.
 SEED_QUANTILE = 0.9
 
-Medoids = list[tuple[int, tuple[float, ...]]]
-
 
 def as_model(medoids: Medoids) -> MedoidModel:
     """Medoids as constants, labelled by their point's id."""
@@ -52,34 +51,6 @@ def seed_points(points: DataFrame, dims: int, most: int) -> Medoids:
     return seeds
 
 
-def fit_side_by_side(points: DataFrame, models: dict[int, Medoids], dims: int, max_iter: int = 200) -> dict[int, Medoids]:
-    """k-medoids under Manhattan distance from each of the given starts.
-
-    Every pass gives the points to their nearest medoid in each model and moves
-    each medoid to the member with the least cost, until none moves (see
-    `operators.centroids.kmedoids`). A model that has settled takes no part in
-    further passes. Raises if some still move after `max_iter` passes.
-    """
-    columns = D.vector_columns(F.col("vector"), dims)
-    moving = dict(models)
-    for _ in range(max_iter):
-        if not moving:
-            return models
-        nearest = [F.struct(F.lit(k).alias("k"), D.nearest(columns, as_model(m))["cluster"].cast("long").alias("id"))
-                   for k, m in moving.items()]
-        costs = member_costs(points.select("id", "vector", F.explode(F.array(*nearest)).alias("medoid_id")))
-        current = F.max(F.when(F.col("id") == F.col("medoid_id.id"), F.col("cost")))
-        clusters = costs.groupBy("medoid_id").agg(F.min(F.struct("cost", "id")).alias("best"), current.alias("current"))
-        cheaper = F.col("best.cost") < F.col("current") - MOVE_TOLERANCE * F.greatest(F.lit(1.0), F.abs("current"))
-        moves = clusters.where(cheaper).select("medoid_id.k", F.col("medoid_id.id").alias("old"), F.col("best.id").alias("new"))
-        moves = moves.join(points, F.col("new") == F.col("id")).select("k", "old", "new", "vector").collect()
-        replaced = {(r["k"], r["old"]): (r["new"], tuple(r["vector"])) for r in moves}
-        moving = {k: sorted(replaced.get((k, i), (i, v)) for i, v in m)
-                  for k, m in moving.items() if any(moved == k for moved, _ in replaced)}
-        models = models | moving
-    raise RuntimeError(f"medoids still moved after {max_iter} passes")
-
-
 def compare_counts(points: DataFrame, counts: range, work_dir: str) -> DataFrame:
     """A row per count `k`: its medoids' ids, their `cost` and `silhouette`, and whether it is `chosen`.
 
@@ -96,7 +67,7 @@ def compare_counts(points: DataFrame, counts: range, work_dir: str) -> DataFrame
     if not starts:
         return spark.createDataFrame([], schema)
     dims = len(first["vector"])
-    models = fit_side_by_side(points, starts, dims)
+    models = fit_medoids(points, starts)
 
     columns = D.vector_columns(F.col("vector"), dims)
     ranked = points.select(*[D.ranked(columns, as_model(m)).alias(f"r{k}") for k, m in models.items()])
