@@ -207,9 +207,10 @@ class IncrementalRun:
         saved = None
         if last.stage == stage - 1 and last.meters is not None:
             handed = self._handled(last)
-            saved = self.read(last.meters, METERS_SCHEMA).join(handed, "installation_id", "left_semi")
+            saved = self.read(last.results, METERS_SCHEMA)
             docs = docs.join(handed, "installation_id", "left_anti")
-            if docs.isEmpty():
+            # The queue tells without the documents whether every installation was handed on.
+            if pending is not None and pending.join(handed, "installation_id", "left_anti").isEmpty() or docs.isEmpty():
                 docs = None
         if stage == 2:
             rows = consumption_frame(docs) if docs is not None else None
