@@ -25,17 +25,32 @@ WORDS_PER_BLOCK, GRAMS_PER_TABLE = 1 << 20, 1 << 21
 BACKOFF = 0.4
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """The numbers in few bytes: their first bytes, then their second ones and so on, compressed."""
+    raw = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes, dtype: type) -> np.ndarray:
+    """The numbers that `squeezed` made `data` of."""
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(raw, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
+
+
 def packed(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Blocks of documents: their ids and lengths, and their words as places in the block's list of word hashes."""
+    """Blocks of documents: their ids and lengths, and their words as places in the block's list of word hashes, common ones first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, size = 0, 0
         ids: list = []
         texts: list[np.ndarray] = []
 
         def block() -> pa.RecordBatch:
-            vocabulary, words = np.unique(np.concatenate(texts), return_inverse=True)
+            vocabulary, words, counts = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+            order = np.argsort(-counts, kind="stable")
+            place = np.empty(len(order), dtype=np.uint32)
+            place[order] = np.arange(len(order), dtype=np.uint32)
             row = {"block": TaskContext.get().partitionId() << 32 | number, "ids": ids, "lengths": [len(t) for t in texts],
-                   "words": words.astype(np.uint32).tobytes(), "vocabulary": vocabulary.tobytes()}
+                   "words": squeezed(place[words]), "vocabulary": vocabulary[order].tobytes()}
             return pa.RecordBatch.from_pylist([row], pa.schema([
                 ("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
                 ("words", pa.binary()), ("vocabulary", pa.binary())]))
@@ -61,7 +76,7 @@ class Block:
     def __init__(self, lengths: list[int], words: bytes, vocabulary: bytes, order: int):
         self.lengths = np.array(lengths, dtype=np.int64)
         self.doc = np.repeat(np.arange(len(lengths)), self.lengths)
-        hashes = np.frombuffer(vocabulary, np.uint64)[np.frombuffer(words, np.uint32)]
+        hashes = np.frombuffer(vocabulary, np.uint64)[unsqueezed(words, np.uint32)]
         within = np.arange(len(hashes)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
         # For each n, the places where an n-gram of one document ends, and the n-grams.
         self.ends = [np.flatnonzero(within >= n - 1) for n in range(1, order + 1)]
@@ -106,7 +121,7 @@ def score_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     with Workspace(df.sparkSession, "lm-scores") as work:
         blocks = work.table(packed(df, id_col, text_col), "blocks")
-        corpus_words = blocks.agg(F.coalesce(F.sum(F.length("words") / 4), F.lit(0)).cast("long")).first()[0]
+        corpus_words = blocks.agg(F.coalesce(F.sum(F.expr("aggregate(lengths, 0L, (sum, n) -> sum + n)")), F.lit(0))).first()[0]
         tables = blocks_for(corpus_words * order, GRAMS_PER_TABLE)
         bounds = np.array([i * (1 << 64) // tables for i in range(tables)], dtype=np.uint64)
 
@@ -114,25 +129,26 @@ def score_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
             for batch in batches:
                 for row in batch.to_pylist():
                     block = Block(row["lengths"], row["words"], row["vocabulary"], order)
+                    # The n-grams are in order, so the steps between them are smaller numbers.
                     starts = [*np.searchsorted(block.keys, bounds), len(block.keys)]
                     yield pa.RecordBatch.from_arrays([
                         pa.array(range(tables), pa.int32()), pa.array([row["block"]] * tables, pa.int64()),
-                        pa.array([block.keys[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary()),
-                        pa.array([block.counts[a:b].astype(np.uint32).tobytes() for a, b in zip(starts, starts[1:])], pa.binary())],
+                        pa.array([squeezed(np.diff(block.keys[a:b], prepend=np.uint64(0))) for a, b in zip(starts, starts[1:])], pa.binary()),
+                        pa.array([squeezed(block.counts[a:b].astype(np.uint32)) for a, b in zip(starts, starts[1:])], pa.binary())],
                         names=["table", "block", "grams", "counts"])
 
         def add_up(rows: pa.Table) -> pa.Table:
-            grams = [np.frombuffer(g, np.uint64) for g in rows.column("grams").to_pylist()]
-            counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint32)
+            grams = [np.cumsum(unsqueezed(g, np.uint64), dtype=np.uint64) for g in rows.column("grams").to_pylist()]
+            counts = np.concatenate([unsqueezed(c, np.uint32) for c in rows.column("counts").to_pylist()])
             _, inverse = np.unique(np.concatenate(grams), return_inverse=True)
             totals = np.bincount(inverse, weights=counts).astype(np.int64)[inverse] if len(inverse) else inverse
             ends = np.cumsum([0, *map(len, grams)])
             return pa.table({"table": rows.column("table"), "block": rows.column("block"),
-                             "totals": pa.array([totals[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())})
+                             "totals": pa.array([squeezed(totals[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())})
 
         def score(block: pa.Table, totals: pa.Table) -> pa.Table:
             row = block.to_pylist()[0]
-            counts = np.frombuffer(b"".join(totals.sort_by("table").column("totals").to_pylist()), np.int64)
+            counts = np.concatenate([unsqueezed(t, np.int64) for t in totals.sort_by("table").column("totals").to_pylist()])
             found = Block(row["lengths"], row["words"], row["vocabulary"], order).scores(counts, corpus_words)
             return pa.table({"id": pa.array(row["ids"], pa.int64()), "n_words": pa.array(row["lengths"], pa.int64()), "log_score": found})
 

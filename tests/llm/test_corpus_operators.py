@@ -319,3 +319,15 @@ def test_line_removal_leaves_a_column_of_the_same_name_alone(spark):
     docs = spark.createDataFrame([(1, line, "mine"), (2, line + "\nown", "too")], "doc_id long, text string, removed string")
     got = sorted(tuple(r) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect())
     assert got == [(1, line, "mine"), (2, "own", "too")]
+
+
+def test_word_blocks_are_small(spark):
+    rng = random.Random(9)
+    texts = [" ".join(f"w{int(rng.paretovariate(1))}" for _ in range(2000)) for _ in range(50)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    (block,) = lm_scores.packed(df, "doc_id", "text").collect()
+    assert len(block.words) < 2 * 50 * 2000
+    hashes = np.frombuffer(block.vocabulary, np.uint64)[lm_scores.unsqueezed(block.words, np.uint32)]
+    assert (hashes == np.concatenate([word_hashes(t) for t in texts])).all()
+    for values in (hashes, hashes[:0]):
+        assert (lm_scores.unsqueezed(lm_scores.squeezed(values), np.uint64) == values).all()
