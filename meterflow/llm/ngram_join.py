@@ -55,15 +55,21 @@ def sets_of(n: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBa
     return run
 
 
-def frequent_ngrams(sets: DataFrame) -> np.ndarray:
-    """The n-grams most often seen in several texts of a batch, most frequent last."""
+def repeated_ngrams(texts: DataFrame, n: int) -> DataFrame:
+    """`gram` and `n`, the number of texts with it, of the n-grams that several texts of a batch have; once for each such batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = dict(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
-            grams, counts = np.unique(np.frombuffer(b"".join(texts.values()), np.int64), return_counts=True)
+        # The sets are made in here, as each function of a task has a Python worker of its own.
+        for batch in sets_of(n)(batches):
+            sets = dict(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()))
+            grams, counts = np.unique(np.frombuffer(b"".join(sets.values()), np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams[counts > 1]), pa.array(counts[counts > 1])], names=["gram", "n"])
 
-    counted = sets.select("digest", "grams").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "gram long, n long")
+
+
+def frequent_ngrams(repeated: DataFrame) -> np.ndarray:
+    """The n-grams most often seen in several texts of a batch, most frequent last."""
+    counted = repeated.groupBy("gram").agg(F.sum("n").alias("n"))
     top = counted.orderBy(F.desc("n"), "gram").limit(FREQUENT).toPandas()
     return top["gram"].to_numpy(dtype=np.int64)[::-1]
 
@@ -150,7 +156,7 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with Workspace(df.sparkSession, "ngram-join", BATCH_ROWS) as work:
         # The sets take more room than the texts, so they are made again where they are needed and never written.
         texts = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        frequent = frequent_ngrams(texts.mapInArrow(sets_of(n), SETS))
+        frequent = frequent_ngrams(repeated_ngrams(texts, n))
         numbered = work.table(prefixes(texts, n, frequent, percent), "prefixes")
         first = numbered.where("size > 0 AND id IS NOT NULL")
 

@@ -331,3 +331,10 @@ def test_word_blocks_are_small(spark):
     assert (hashes == np.concatenate([word_hashes(t) for t in texts])).all()
     for values in (hashes, hashes[:0]):
         assert (lm_scores.unsqueezed(lm_scores.squeezed(values), np.uint64) == values).all()
+
+
+def test_counting_ngrams_takes_one_python_worker_a_task(spark):
+    df = spark.createDataFrame([(1, "a b c d"), (2, "a b c e"), (3, None)], "id long, text string").coalesce(1)
+    counted = ngram_join.repeated_ngrams(df, 2)
+    assert sorted(r.n for r in counted.collect()) == [2, 2]
+    assert counted._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
