@@ -33,12 +33,14 @@ FREQUENT = 1 << 17
 BATCH_ROWS = 4000
 #: Bits of the filter that finds the documents to verify.
 FILTER_BITS = 1 << 25
-#: A text's id, number of distinct n-grams, and their sorted hashes (64-bit integers in bytes) with a digest of them.
-SETS = "id long, size long, digest binary, grams binary"
 
 
 def sets_of(n: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function from batches of ids and texts to `SETS`."""
+    """A function from batches of ids and texts to the texts' sets of n-grams.
+
+    A row has a text's id, its number of distinct n-grams, and their sorted
+    hashes (64-bit integers in bytes) with a digest of them.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, sets = [], [], []
@@ -103,7 +105,7 @@ def prefixes(texts: DataFrame, n: int, frequent: np.ndarray, percent: int) -> Da
 
 def verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (`a`, `b`) of ids whose texts have sets of n-grams that are similar enough."""
-    # A bitmap of bounded size tells which texts are needed, so that only their sets are made and shuffled.
+    # A bitmap of bounded size tells which texts are needed, so that only they are shuffled.
     place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     words = (pairs.select(F.explode(F.array("a", "b")).alias("id"))
              .select(F.floor(place / 64).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")).alias("bit"))
@@ -115,22 +117,26 @@ def verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFr
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.column(0).to_numpy()
-            yield from sets_of(n)([batch.select([1, 2]).filter(pa.array(bitmap.value[at >> 6] >> (at & 63) & 1 == 1))])
+            yield batch.select([1, 2]).filter(pa.array(bitmap.value[at >> 6] >> (at & 63) & 1 == 1))
 
-    needed = (texts.where("id IS NOT NULL").select(place.alias("place"), "id", "text")
-              .mapInArrow(pick, SETS).where("size > 0").select("id", "grams"))
+    needed = (texts.where("id IS NOT NULL AND text IS NOT NULL").select(place.alias("place"), "id", "text")
+              .mapInArrow(pick, "id long, text string"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
+            # The sets take more room than the texts, so they are made here, once for each text of the batch.
+            both = pa.concat_arrays(batch.columns[2:]).dictionary_encode()
+            (made,) = sets_of(n)([pa.RecordBatch.from_arrays([both.dictionary] * 2, names=["id", "text"])])
+            sets = [np.frombuffer(grams.as_buffer(), np.int64) for grams in made.column(3)]
+            for i, j in both.indices.to_numpy().reshape(2, -1).T.tolist():
+                x, y = sets[i], sets[j]
                 union = len(distinct(np.concatenate([x, y])))
-                keep.append(100 * (len(x) + len(y) - union) >= percent * union)
+                keep.append(union > 0 and 100 * (len(x) + len(y) - union) >= percent * union)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.join(needed.withColumnsRenamed({"id": "a", "grams": "x"}), "a")
-            .join(needed.withColumnsRenamed({"id": "b", "grams": "y"}), "b")
+    return (pairs.join(needed.withColumnsRenamed({"id": "a", "text": "x"}), "a")
+            .join(needed.withColumnsRenamed({"id": "b", "text": "y"}), "b")
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 

@@ -338,3 +338,12 @@ def test_counting_ngrams_takes_one_python_worker_a_task(spark):
     counted = ngram_join.repeated_ngrams(df, 2)
     assert sorted(r.n for r in counted.collect()) == [2, 2]
     assert counted._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
+def test_similar_texts_are_verified_without_shuffling_their_sets(spark):
+    texts = [(1, "a b c d"), (1, None), (1, ""), (2, "A b c d"), (2, " "), (3, "x y z"), (3, ""), (4, "a b c d e")]
+    df = spark.createDataFrame(texts, "id long, text string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (1, 4), (2, 4)], "a long, b long")
+    found = ngram_join.verified(pairs, df, 2, 75)
+    assert sorted(map(tuple, found.collect())) == [(1, 2), (1, 4), (2, 4)]
+    assert "grams" not in found._jdf.queryExecution().executedPlan().toString()
